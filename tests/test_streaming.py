@@ -97,3 +97,20 @@ def test_label_refresh_matches_batch_labels_with_lines_before_orders(spark, smal
     got = sr.current_labels(spark, out, customer_spine(customers))
     want = labelling.purchase_label(spark, small_dir)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_feature_refresh_ends_in_batch_feature_table(spark, small_dir):
+    src = _fresh("facts-src-")
+    out = _fresh("facts-")
+    staged = {n: _split_table(small_dir, n, src, 2) for n in sr.STREAMED_FACTS}
+    static = [read_table(spark, small_dir, n) for n in ("customers", "products", "category_translation")]
+    # Second halves first: earlier rows arrive late.
+    for i in (1, 0):
+        for n in sr.STREAMED_FACTS:
+            _publish(staged[n][i], n, i)
+        landed = sr.land_fact_streams({n: so.stream_table(spark, src, n) for n in sr.STREAMED_FACTS}, out)
+    got = sr.refreshed_feature_table(spark, landed, *static)
+    from basketcast.plans.common import open_run
+
+    want = open_run(spark, small_dir).feature_table
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
