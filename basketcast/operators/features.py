@@ -55,12 +55,6 @@ def history_orders(valid_orders: DataFrame, id_map: DataFrame, bounds: PeriodBou
     )
 
 
-def known_history_orders(valid_orders: DataFrame, id_map: DataFrame, bounds: PeriodBounds) -> DataFrame:
-    """History orders of known accounts: ``order_id``, ``purchase_ts`` and the person."""
-    hist = valid_orders.where(F.col("purchase_ts") <= bounds.cutoff)
-    return hist.join(id_map, "customer_id").select("order_id", "purchase_ts", PERSON)
-
-
 def history_facts(facts: DataFrame, hist_orders: DataFrame) -> DataFrame:
     """Rows of a fact table whose order is a history order, with the person attached.
 

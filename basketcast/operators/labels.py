@@ -5,9 +5,9 @@
 before ``cutoff = window_start - 1 day``; times of day are kept, so an order
 strictly between cutoff and window start belongs to neither.
 
-The bounds are scalar subqueries over the valid orders: Spark computes the
-maximum once, shares it between every filter of the plan, and no one-row
-table has to be joined or collected.
+The latest purchase time is computed once per run (one aggregate, one row
+to the driver) and the bounds enter every later plan as literals, so all
+filters of a run agree and no plan repeats the scan that finds the maximum.
 """
 
 from __future__ import annotations
@@ -30,8 +30,13 @@ class PeriodBounds:
 
 
 def bounds_of(valid_orders: DataFrame, prediction_days: int) -> PeriodBounds:
-    """Bounds for a window of ``prediction_days`` days ending at the latest order."""
-    max_date = valid_orders.select(F.max("purchase_ts")).scalar()
+    """Bounds for a window of ``prediction_days`` days ending at the latest order.
+
+    The maximum travels as ISO text and is cast back to ``TIMESTAMP_NTZ``, so
+    no time zone touches it.
+    """
+    latest = valid_orders.agg(F.max("purchase_ts").cast("string").alias("m")).first()["m"]
+    max_date = F.lit(latest).cast("timestamp_ntz")
     return PeriodBounds(
         max_date=max_date,
         window_start=days_before(max_date, prediction_days - 1),
@@ -76,16 +81,6 @@ def target_items(enriched_items: DataFrame, window_orders: DataFrame, category:
     )
 
 
-def buyers_of(target_lines: DataFrame, window_orders: DataFrame, id_map: DataFrame) -> DataFrame:
-    """Distinct persons owning the account of an order that has a target line.
-
-    Orders of unknown accounts contribute nobody; several accounts of one
-    person give one row.
-    """
-    target_orders = window_orders.join(target_lines.select("order_id"), "order_id", "left_semi")
-    return target_orders.join(id_map, "customer_id").select("customer_unique_id").distinct()
-
-
 def purchase_label(persons: DataFrame, buyers: DataFrame) -> DataFrame:
     """``label`` 1 for persons among ``buyers``, else 0; one row per person.
 

@@ -61,13 +61,36 @@ class PropensityRun:
     def window_orders(self) -> DataFrame:
         return lab.prediction_orders(self.valid_orders, self.bounds)
 
+    @cached_property
+    def person_orders(self) -> DataFrame:
+        """Valid orders of known accounts with their person.
+
+        One join of orders to accounts serves both the window and the
+        history, so that shuffle runs once per plan.
+        """
+        return self.valid_orders.join(self.id_map, "customer_id").select(
+            "order_id", "customer_id", "purchase_ts", PERSON
+        )
+
+    @cached_property
+    def order_rollup(self) -> DataFrame:
+        """Per order: spend on all lines, on target lines, and a target flag.
+
+        Shared by the label and the history features, so order lines are
+        joined to products and aggregated once.
+        """
+        return feat.order_line_rollup(self.enriched_items, self.config.target_category)
+
     @cached_property
     def target_lines(self) -> DataFrame:
         return lab.target_items(self.enriched_items, self.window_orders, self.config.target_category)
 
     @cached_property
     def buyers(self) -> DataFrame:
-        return lab.buyers_of(self.target_lines, self.window_orders, self.id_map)
+        """Distinct persons with a window order holding a target line."""
+        window = self.person_orders.where(F.col("purchase_ts") >= self.bounds.window_start)
+        targets = self.order_rollup.where(F.col("has_target") == 1).select("order_id")
+        return window.join(targets, "order_id", "left_semi").select(PERSON).distinct()
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -78,7 +101,9 @@ class PropensityRun:
     @cached_property
     def history_orders(self) -> DataFrame:
         """History orders of known accounts with their person."""
-        return feat.known_history_orders(self.valid_orders, self.id_map, self.bounds)
+        return self.person_orders.where(F.col("purchase_ts") <= self.bounds.cutoff).select(
+            "order_id", "purchase_ts", PERSON
+        )
 
     @cached_property
     def history_items(self) -> DataFrame:
@@ -96,8 +121,7 @@ class PropensityRun:
 
     @cached_property
     def rfm_block(self) -> DataFrame:
-        rollup = feat.order_line_rollup(self.enriched_items, self.config.target_category)
-        return feat.rfm_and_category_block(self.history_orders, rollup, self.bounds)
+        return feat.rfm_and_category_block(self.history_orders, self.order_rollup, self.bounds)
 
     @cached_property
     def payment_block(self) -> DataFrame | None:
