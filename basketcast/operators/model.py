@@ -88,7 +88,14 @@ def fit_boosted_trees(
         featureSubsetStrategy="all",
         seed=config.seed,
     )
-    return gbt.fit(weighted.select(label, "features", "_weight"))
+    data = weighted.select(label, "features", "_weight")
+    # Each boosting level runs one task per partition: a small training set
+    # written as few files would leave cores idle, so give it at least one
+    # partition per core (large inputs already have many more).
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    if data.rdd.getNumPartitions() < cores:
+        data = data.repartition(cores)
+    return gbt.fit(data)
 
 
 def tree_nodes(spark: SparkSession, model_path: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketcast.functions.times import days_before
 from basketcast.operators import labels as lab
 from basketcast.operators.joins import broadcast_if_small
 from basketcast.plans.common import open_run, output_dir, write_table
@@ -100,20 +101,19 @@ def horizon_positive_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     start of ``d``.
     """
     run = open_run(spark, data_dir, tables=LABEL_TABLES)
-    cfg = run.config
-    widest = lab.bounds_of(run.valid_orders, max(HORIZONS_DAYS))
-    wide_orders = lab.prediction_orders(run.valid_orders, widest)
-    lines = lab.target_items(run.enriched_items, wide_orders, cfg.target_category)
+    latest = run.bounds.max_date
+    starts = {d: days_before(latest, d - 1) for d in HORIZONS_DAYS}
+    targets = run.order_rollup.where(F.col("has_target") == 1).select("order_id")
     last = (
-        wide_orders.join(lines.select("order_id"), "order_id", "left_semi")
-        .join(run.id_map, "customer_id")
+        run.person_orders.where(F.col("purchase_ts") >= starts[max(HORIZONS_DAYS)])
+        .join(targets, "order_id", "left_semi")
         .groupBy(PERSON)
         .agg(F.max("purchase_ts").alias("_last"))
     )
     persons = run.person_states.select(F.count(F.lit(1))).scalar()
     counts = last.agg(
         *[
-            F.count_if(F.col("_last") >= lab.bounds_of(run.valid_orders, d).window_start).alias(f"d{d}")
+            F.count_if(F.col("_last") >= starts[d]).alias(f"d{d}")
             for d in HORIZONS_DAYS
         ]
     )
