@@ -5,18 +5,20 @@ Labels
 
 Orders and lines arrive as two file streams, in any order and without a
 lateness limit: a line that arrives before its order counts once the order
-arrives.  Both streams are mapped to one event shape and unioned, and each
-micro-batch (``foreachBatch``):
+arrives.  Two streaming queries keep what labelling needs:
 
-1. appends the batch's orders and target-category lines to two state tables;
-2. recomputes each buyer's latest target-order time and the latest purchase
-   time, which moves the window;
-3. appends to the label change log only the persons whose label flipped.
+1. the latest purchase time, as an append-only log of per-batch maxima
+   (stateless; a repeated batch appends the same maximum again);
+2. target orders, from a stream-stream inner join of valid orders with
+   target-category lines.  Without a watermark the join keeps both sides in
+   Spark's state store keyed by ``order_id``, so a late order or line is
+   matched whenever its partner arrives, and each micro-batch only looks up
+   its own new rows.  Matches go to a file sink, committed once per batch.
 
-The label table is the latest change per person, 0 for everyone else.  A
-micro-batch that runs twice after a failure appends duplicates that the
-readers ignore (state is read distinct, changes by latest batch), so a
-restart neither loses nor double counts anything.
+After each micro-batch of matches, persons whose label flipped (a new target
+order, or the window moving past their last one) are appended to a label
+change log.  The label table is the latest change per person, 0 for
+everyone else; a refresh that runs twice finds nothing left to change.
 
 Features
 --------
@@ -39,27 +41,22 @@ from basketcast.sources.tables import Sources, read_table
 from basketcast.streaming.orders import stream_table
 
 PERSON = "customer_unique_id"
-ORDERS_SEEN = "order_id STRING, customer_id STRING, purchase_ts TIMESTAMP_NTZ, batch_id BIGINT"
-LINES_SEEN = "order_id STRING, batch_id BIGINT"
+LATEST = "latest_ts TIMESTAMP_NTZ, batch_id BIGINT"
+TARGET_ORDERS = "order_id STRING, customer_id STRING, purchase_ts TIMESTAMP_NTZ"
 CHANGES = f"{PERSON} STRING, label INT, batch_id BIGINT"
 
 
-def label_events(orders: DataFrame, items: DataFrame, target_products: DataFrame) -> DataFrame:
-    """One stream of ``(kind, order_id, customer_id, purchase_ts)`` events.
+def target_orders_stream(orders: DataFrame, items: DataFrame, target_products: DataFrame) -> DataFrame:
+    """Stream of valid orders that have a target-category line.
 
-    Lines are reduced to target-category lines by a stream-static semi join
-    with the (static) target products; valid orders keep their parsed time.
+    A stream-static semi join keeps target lines only; the stream-stream
+    inner join then pairs them with their orders in either arrival order.
+    An order with several target lines appears once per line, which changes
+    no latest time.
     """
-    order_events = prep.clean_orders(orders).select(
-        F.lit("order").alias("kind"), "order_id", "customer_id", "purchase_ts"
-    )
-    line_events = items.join(target_products, "product_id", "left_semi").select(
-        F.lit("line").alias("kind"),
-        "order_id",
-        F.lit(None).cast("string").alias("customer_id"),
-        F.lit(None).cast("timestamp_ntz").alias("purchase_ts"),
-    )
-    return order_events.unionByName(line_events)
+    valid = prep.clean_orders(orders).select("order_id", "customer_id", "purchase_ts")
+    lines = items.join(target_products, "product_id", "left_semi").select("order_id")
+    return valid.join(lines, "order_id")
 
 
 def current_labels(spark: SparkSession, out_dir: str, persons: DataFrame) -> DataFrame:
@@ -74,13 +71,16 @@ def current_labels(spark: SparkSession, out_dir: str, persons: DataFrame) -> Dat
     )
 
 
-def _refresh(spark: SparkSession, out_dir: str, id_map: DataFrame, prediction_days: int, batch_id: int) -> None:
-    orders_seen = spark.read.schema(ORDERS_SEEN).parquet(f"{out_dir}/orders_seen").drop("batch_id").distinct()
-    lines_seen = spark.read.schema(LINES_SEEN).parquet(f"{out_dir}/target_lines_seen").select("order_id").distinct()
-    max_date = orders_seen.select(F.max("purchase_ts")).scalar()
-    window_start = days_before(max_date, prediction_days - 1)
+def refresh_labels(spark: SparkSession, out_dir: str, id_map: DataFrame, prediction_days: int, change_id: int) -> None:
+    """Append the persons whose label differs from the change log's latest value.
+
+    Reads only the target orders and the small log of latest times, never all
+    orders.  ``change_id`` must exceed every id already in the log.
+    """
+    latest = spark.read.schema(LATEST).parquet(f"{out_dir}/latest_purchase").select(F.max("latest_ts")).scalar()
+    window_start = days_before(latest, prediction_days - 1)
     positives = (
-        orders_seen.join(lines_seen, "order_id", "left_semi")
+        spark.read.schema(TARGET_ORDERS).parquet(f"{out_dir}/target_orders")
         .join(id_map, "customer_id")
         .groupBy(PERSON)
         .agg(F.max("purchase_ts").alias("_last"))
@@ -97,7 +97,7 @@ def _refresh(spark: SparkSession, out_dir: str, id_map: DataFrame, prediction_da
     turned_on = positives.join(previous, PERSON, "left_anti").withColumn("label", F.lit(1))
     turned_off = previous.join(positives, PERSON, "left_anti").withColumn("label", F.lit(0))
     turned_on.unionByName(turned_off).select(
-        PERSON, F.col("label").cast("int"), F.lit(batch_id).cast("bigint").alias("batch_id")
+        PERSON, F.col("label").cast("int"), F.lit(change_id).cast("bigint").alias("batch_id")
     ).write.mode("append").parquet(f"{out_dir}/label_changes")
 
 
@@ -110,35 +110,58 @@ def run_label_refresh(
     translation: DataFrame,
     out_dir: str,
     config: JobConfig = DEFAULT_CONFIG,
+    order_stream_copy: DataFrame | None = None,
 ) -> None:
-    """Process both streams until caught up, keeping the label change log current."""
+    """Process both streams until caught up, keeping the label change log current.
+
+    ``order_stream_copy`` is a second reader of the same order files for the
+    latest-time query (one streaming source per query); it defaults to
+    ``orders``, which Spark reads again for the second query.
+    """
     target_products = (
         prep.product_categories(products, translation)
         .where(F.col("category_english") == F.lit(config.target_category))
         .select("product_id")
     )
     id_map = prep.identity_map(customers)
-    empty = spark.createDataFrame([], CHANGES)
-    empty.write.mode("append").parquet(f"{out_dir}/label_changes")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        tagged.where(F.col("kind") == "order").select("order_id", "customer_id", "purchase_ts", "batch_id").write.mode(
-            "append"
-        ).parquet(f"{out_dir}/orders_seen")
-        tagged.where(F.col("kind") == "line").select("order_id", "batch_id").write.mode("append").parquet(
-            f"{out_dir}/target_lines_seen"
-        )
-        _refresh(spark, out_dir, id_map, config.prediction_days, batch_id)
+    for path, schema in ((f"{out_dir}/label_changes", CHANGES), (f"{out_dir}/latest_purchase", LATEST),
+                         (f"{out_dir}/target_orders", TARGET_ORDERS)):
+        spark.createDataFrame([], schema).write.mode("append").parquet(path)
+
+    def keep_latest(batch: DataFrame, batch_id: int) -> None:
+        batch.agg(F.max("purchase_ts").alias("latest_ts")).where(F.col("latest_ts").isNotNull()).withColumn(
+            "batch_id", F.lit(batch_id).cast("bigint")
+        ).write.mode("append").parquet(f"{out_dir}/latest_purchase")
+
+    latest_q = (
+        prep.clean_orders(order_stream_copy if order_stream_copy is not None else orders)
+        .writeStream.foreachBatch(keep_latest)
+        .option("checkpointLocation", f"{out_dir}/_checkpoints/latest")
+        .trigger(availableNow=True)
+        .start()
+    )
+    latest_q.awaitTermination()
 
-    q = (
-        label_events(orders, items, target_products)
-        .writeStream.foreachBatch(process)
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/labels")
+    def keep_targets(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(f"{out_dir}/target_orders")
+        refresh_labels(spark, out_dir, id_map, config.prediction_days, _next_change_id(spark, out_dir))
+
+    match_q = (
+        target_orders_stream(orders, items, target_products)
+        .writeStream.foreachBatch(keep_targets)
+        .option("checkpointLocation", f"{out_dir}/_checkpoints/targets")
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination()
+    match_q.awaitTermination()
+    # The window may have moved after the last match; settle every label.
+    refresh_labels(spark, out_dir, id_map, config.prediction_days, _next_change_id(spark, out_dir))
+
+
+def _next_change_id(spark: SparkSession, out_dir: str) -> int:
+    """One more than the largest id in the change log (0 for an empty log)."""
+    last = spark.read.schema(CHANGES).parquet(f"{out_dir}/label_changes").select(F.max("batch_id")).first()[0]
+    return 0 if last is None else int(last) + 1
 
 
 def streaming_label_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
