@@ -37,6 +37,8 @@ class JobConfig:
     # exactly the literal 0.3 and not 3 * 0.1.
     thresholds: tuple[str, ...] = ("0.1", "0.2", "0.3", "0.4", "0.5", "0.6", "0.7", "0.8", "0.9")
     default_threshold: str = "0.5"
+    # Equal-width score bins of the calibration report.
+    calibration_bins: int = 10
     # Upper bound on distinct state values turned into indicator columns.
     # The vocabulary is collected to name model columns, so it must stay small;
     # more levels than this is reported as an error instead of being cut.

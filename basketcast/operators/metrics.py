@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from basketcast.operators.ordered import DEFAULT_RANGES, checked_score, score_counts, with_counts_below
 
@@ -125,3 +126,43 @@ def threshold_sweep(
         _ratio(2 * tp, 2 * tp + fp + fn).alias("f1"),
         (F.col("threshold") == F.lit(float(default))).alias("is_default"),
     )
+
+
+def calibration_bins(scored: DataFrame, bins: int = 10, label: str = "label", score: str = "score") -> DataFrame:
+    """Observed positive rate against mean score in ``bins`` equal-width score bins.
+
+    Bin ``b`` holds scores in ``[b / bins, (b + 1) / bins)``; the last bin is
+    closed at 1 and scores outside ``[0, 1]`` fall into the end bins.  Every
+    bin is reported, empty ones with zero rows and null means.  ``weight`` is
+    the bin's share of all rows, so ``sum(weight * abs(gap))`` is the expected
+    calibration error.  Rows are reduced map-side to one partial count per bin
+    before the shuffle, so the result costs one scan of the scores.
+    """
+    if bins < 1:
+        raise ValueError("bins must be at least 1")
+    s = checked_score(F.col(score))
+    bucket = F.greatest(F.lit(0), F.least(F.floor(s * bins).cast("int"), F.lit(bins - 1)))
+    per_bin = scored.groupBy(bucket.alias("bin")).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col(label) == 1).alias("_pos"),
+        F.sum(s).alias("_score_sum"),
+    )
+    spark = scored.sparkSession
+    every = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    # Both sides hold at most ``bins`` rows, so the join and the total are tiny.
+    joined = every.join(F.broadcast(per_bin), "bin", "left")
+    rows = F.coalesce(F.col("_rows"), F.lit(0)).cast("bigint")
+    mean_score = F.try_divide(F.col("_score_sum"), F.col("_rows").cast("double"))
+    observed = F.try_divide(F.col("_pos").cast("double"), F.col("_rows").cast("double"))
+    total = F.sum(rows).over(Window.partitionBy())
+    return joined.select(
+        "bin",
+        (F.col("bin") / F.lit(float(bins))).alias("lower"),
+        ((F.col("bin") + 1) / F.lit(float(bins))).alias("upper"),
+        rows.alias("rows"),
+        F.coalesce(F.col("_pos"), F.lit(0)).cast("bigint").alias("positives"),
+        mean_score.alias("mean_score"),
+        observed.alias("observed_rate"),
+        (observed - mean_score).alias("gap"),
+        F.coalesce(F.try_divide(rows.cast("double"), total.cast("double")), F.lit(0.0)).alias("weight"),
+    )

@@ -257,6 +257,17 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _top(feature_importance(spark, data_dir), DEFAULT_CONFIG.top_k)
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out persons in equal-width score bins: mean score against observed positive rate.
+
+    The model is trained with class weights, so its probabilities are not
+    meant to equal purchase rates; this report shows by how much they differ.
+    """
+    tm = trained_model(spark, data_dir)
+    test = tm.frame(spark).where(F.col("split") == "test")
+    return met.calibration_bins(_scores(spark, tm, test, [PERSON, "label"]), DEFAULT_CONFIG.calibration_bins)
+
+
 def _evaluation(spark: SparkSession, tm: TrainedModel, scored_test: DataFrame) -> DataFrame:
     matrix = met.rates(met.confusion_matrix(scored_test))
     auc = met.roc_auc(scored_test).select("roc_auc").scalar()

@@ -95,3 +95,42 @@ def test_auc_equals_mllib_unbinned(spark):
     ev = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0)
     want = ev.evaluate(df.withColumn("label", F.col("label").cast("double")))
     assert met.roc_auc(df).first().roc_auc == pytest.approx(want, abs=1e-12)
+
+
+def _brute_bins(rows, bins):
+    out = []
+    total = len(rows)
+    for b in range(bins):
+        inside = [(y, s) for y, s in rows if min(max(int(s * bins // 1), 0), bins - 1) == b]
+        n = len(inside)
+        mean = sum(s for _, s in inside) / n if n else None
+        rate = sum(y for y, _ in inside) / n if n else None
+        out.append((b, n, sum(y for y, _ in inside), mean, rate, n / total))
+    return out
+
+
+@pytest.mark.parametrize("bins", [1, 4, 10])
+def test_calibration_bins_equal_brute_force(spark, bins):
+    rng = random.Random(11)
+    # Odd rows on purpose: scores exactly on bin edges, at 0 and 1, and slightly outside [0, 1].
+    rows = [(int(rng.random() < 0.2), round(rng.random() * 0.8, 3)) for _ in range(500)]
+    rows += [(1, 0.0), (0, 1.0), (1, 0.5), (0, 0.25), (1, 1.0000001), (0, -0.0000001)]
+    df = spark.createDataFrame(rows, "label INT, score DOUBLE")
+    got = met.calibration_bins(df, bins).orderBy("bin").collect()
+    want = _brute_bins(rows, bins)
+    assert len(got) == bins
+    for r, (b, n, pos, mean, rate, weight) in zip(got, want):
+        assert (r.bin, r.rows, r.positives) == (b, n, pos)
+        assert r.lower == pytest.approx(b / bins) and r.upper == pytest.approx((b + 1) / bins)
+        assert r.weight == pytest.approx(weight)
+        if n:
+            assert r.mean_score == pytest.approx(mean) and r.observed_rate == pytest.approx(rate)
+            assert r.gap == pytest.approx(rate - mean)
+        else:
+            assert r.mean_score is None and r.observed_rate is None and r.gap is None
+
+
+def test_calibration_bins_of_no_rows_are_empty(spark):
+    df = spark.createDataFrame([], "label INT, score DOUBLE")
+    rows = met.calibration_bins(df, 3).orderBy("bin").collect()
+    assert [(r.bin, r.rows, r.weight) for r in rows] == [(0, 0, 0.0), (1, 0, 0.0), (2, 0, 0.0)]
