@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketcast.operators import drift
 from basketcast.operators import features as feat
 from basketcast.plans.common import open_run, output_dir, write_table
 
@@ -159,3 +160,38 @@ def feature_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.coalesce("target_purchase_count", F.lit(0)) == 0).cast("bigint").alias("no_target_history"),
         F.count_if(F.col("review_score_mean").isNull()).cast("bigint").alias("imputed"),
     )
+
+
+def _at_default(name: str) -> Column:
+    """True where the feature holds its filled-in value because the person lacks that kind of fact."""
+    if name == "label":
+        return F.col("label") == 0
+    if name in feat.PAYMENT_COLUMNS:
+        return F.col("payment_types_count") == 0
+    if name in feat.REVIEW_COLUMNS:
+        return F.col("review_count") == 0
+    if name.startswith("target_") or name == "has_purchased_target_before":
+        return F.col("target_purchase_count") == 0
+    return F.col("frequency") == 0
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the feature table moved since the run one horizon earlier.
+
+    The earlier run is the same job over the data as it stood at this run's
+    cutoff.  Both feature tables are written next to the report; per label
+    and feature the report gives the mean and the share of persons at the
+    default on both sides, and per state its share of persons with history.
+    """
+    current = open_run(spark, data_dir)
+    earlier = current.earlier()
+    out = output_dir(spark, "drift")
+    cur = write_table(current.feature_table, f"{out}/current_features")
+    ear = write_table(earlier.feature_table, f"{out}/earlier_features")
+    defaults = {name: _at_default(name) for name in ("label", *current.feature_names)}
+    active = F.col("frequency") > 0
+
+    def profile(table: DataFrame) -> DataFrame:
+        return drift.column_profile(table, defaults).unionByName(drift.state_profile(table, active))
+
+    return drift.drift_report(profile(ear), profile(cur))

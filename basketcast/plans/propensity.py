@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.config import DEFAULT_CONFIG, JobConfig
@@ -26,9 +26,20 @@ PERSON = feat.PERSON
 class PropensityRun:
     """Lazy tables of one run: sources in, labels and features out."""
 
-    def __init__(self, sources: Sources, config: JobConfig = DEFAULT_CONFIG):
+    def __init__(self, sources: Sources, config: JobConfig = DEFAULT_CONFIG, as_of: Column | None = None):
+        """``as_of`` limits the run to valid orders placed at or before that time."""
         self.sources = sources
         self.config = config
+        self.as_of = as_of
+
+    def earlier(self) -> PropensityRun:
+        """The same job as it ran one horizon ago, when the data ended at this run's cutoff.
+
+        Orders after the cutoff are unknown to it; so are their lines,
+        payments and reviews, which reach features only through history
+        orders.  The person spine is the same, since accounts carry no date.
+        """
+        return PropensityRun(self.sources, self.config, as_of=self.bounds.cutoff)
 
     # -- preparation -----------------------------------------------------
     @cached_property
@@ -37,7 +48,8 @@ class PropensityRun:
 
     @cached_property
     def valid_orders(self) -> DataFrame:
-        return prep.clean_orders(self.sources.purchase_orders)
+        orders = prep.clean_orders(self.sources.purchase_orders)
+        return orders if self.as_of is None else orders.where(F.col("purchase_ts") <= self.as_of)
 
     @cached_property
     def id_map(self) -> DataFrame:
