@@ -39,6 +39,8 @@ class JobConfig:
     default_threshold: str = "0.5"
     # Equal-width score bins of the calibration report.
     calibration_bins: int = 10
+    # Score-ordered groups of the gains table (10 gives deciles).
+    gain_groups: int = 10
     # Upper bound on distinct state values turned into indicator columns.
     # The vocabulary is collected to name model columns, so it must stay small;
     # more levels than this is reported as an error instead of being cut.

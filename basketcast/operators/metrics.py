@@ -166,3 +166,53 @@ def calibration_bins(scored: DataFrame, bins: int = 10, label: str = "label", sc
         (observed - mean_score).alias("gap"),
         F.coalesce(F.try_divide(rows.cast("double"), total.cast("double")), F.lit(0.0)).alias("weight"),
     )
+
+
+def gains_table(
+    scored: DataFrame, groups: int = 10, label: str = "label", score: str = "score", ranges: int = DEFAULT_RANGES
+) -> DataFrame:
+    """Cumulative gains and lift when persons are taken in falling score order.
+
+    A row with ``a`` rows scoring strictly higher, out of ``n``, falls into
+    group ``floor(a * groups / n) + 1``; rows with equal scores share a group,
+    so under heavy ties a group may hold more than its share or nothing.
+    Every group is reported.  ``captured`` is the share of all positives in
+    this and higher groups, ``lift`` the group's positive rate over the
+    overall rate and ``cumulative_lift`` the same for the groups so far.
+    Ranks come from running class counts per distinct score, in parallel
+    score ranges, so no window spans all rows.
+    """
+    if groups < 1:
+        raise ValueError("groups must be at least 1")
+    c = with_counts_below(score_counts(scored, label, score), (), ranges)
+    n = F.col("P") + F.col("N")
+    above = n - F.col("pos_below") - F.col("neg_below") - F.col("pos") - F.col("neg")
+    group = (F.floor(above * groups / n) + 1).cast("int")
+    per_group = c.groupBy(group.alias("group")).agg(
+        F.sum("pos").alias("_pos"), F.sum("neg").alias("_neg"), F.first("P").alias("_P"), F.first("N").alias("_N")
+    )
+    spark = scored.sparkSession
+    every = spark.range(1, groups + 1).select(F.col("id").cast("int").alias("group"))
+    # Both sides hold at most ``groups`` rows.
+    joined = every.join(F.broadcast(per_group), "group", "left")
+    pos = F.coalesce(F.col("_pos"), F.lit(0)).cast("bigint")
+    rows = (pos + F.coalesce(F.col("_neg"), F.lit(0))).cast("bigint")
+    so_far = Window.orderBy("group").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy()
+    total_pos = F.sum(pos).over(whole)
+    total_rows = F.sum(rows).over(whole)
+    cum_pos = F.sum(pos).over(so_far)
+    cum_rows = F.sum(rows).over(so_far)
+    overall = F.try_divide(total_pos.cast("double"), total_rows.cast("double"))
+    rate = F.try_divide(pos.cast("double"), rows.cast("double"))
+    cum_rate = F.try_divide(cum_pos.cast("double"), cum_rows.cast("double"))
+    return joined.select(
+        "group",
+        rows.alias("rows"),
+        pos.alias("positives"),
+        rate.alias("positive_rate"),
+        F.try_divide(cum_rows.cast("double"), total_rows.cast("double")).alias("cumulative_share"),
+        F.try_divide(cum_pos.cast("double"), total_pos.cast("double")).alias("captured"),
+        F.try_divide(rate, overall).alias("lift"),
+        F.try_divide(cum_rate, overall).alias("cumulative_lift"),
+    )

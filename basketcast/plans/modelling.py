@@ -268,6 +268,13 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return met.calibration_bins(_scores(spark, tm, test, [PERSON, "label"]), DEFAULT_CONFIG.calibration_bins)
 
 
+def cumulative_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out persons in score deciles: buyers captured and lift when targeting from the top."""
+    tm = trained_model(spark, data_dir)
+    test = tm.frame(spark).where(F.col("split") == "test")
+    return met.gains_table(_scores(spark, tm, test, [PERSON, "label"]), DEFAULT_CONFIG.gain_groups)
+
+
 def _evaluation(spark: SparkSession, tm: TrainedModel, scored_test: DataFrame) -> DataFrame:
     matrix = met.rates(met.confusion_matrix(scored_test))
     auc = met.roc_auc(scored_test).select("roc_auc").scalar()

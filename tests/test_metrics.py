@@ -134,3 +134,46 @@ def test_calibration_bins_of_no_rows_are_empty(spark):
     df = spark.createDataFrame([], "label INT, score DOUBLE")
     rows = met.calibration_bins(df, 3).orderBy("bin").collect()
     assert [(r.bin, r.rows, r.weight) for r in rows] == [(0, 0, 0.0), (1, 0, 0.0), (2, 0, 0.0)]
+
+
+def _brute_gains(rows, groups):
+    n = len(rows)
+    total_pos = sum(y for y, _ in rows)
+    members = {g: [] for g in range(1, groups + 1)}
+    for y, s in rows:
+        above = sum(1 for _, t in rows if t > s)
+        members[above * groups // n + 1].append(y)
+    out, cum_rows, cum_pos = [], 0, 0
+    for g in range(1, groups + 1):
+        ys = members[g]
+        cum_rows += len(ys)
+        cum_pos += sum(ys)
+        out.append((g, len(ys), sum(ys), cum_rows / n, cum_pos / total_pos))
+    return out
+
+
+@pytest.mark.parametrize("groups,ranges", [(10, 1), (10, 7), (4, 256), (1, 3)])
+def test_gains_table_equals_brute_force(spark, groups, ranges):
+    rng = random.Random(5)
+    # Coarse scores make many ties, including one score shared by a large block of rows.
+    rows = [(int(rng.random() < 0.25), round(rng.random(), 1)) for _ in range(400)] + [(0, 0.35)] * 120
+    df = spark.createDataFrame(rows, "label INT, score DOUBLE")
+    got = met.gains_table(df, groups, ranges=ranges).orderBy("group").collect()
+    want = _brute_gains(rows, groups)
+    overall = sum(y for y, _ in rows) / len(rows)
+    assert len(got) == groups
+    for r, (g, n, pos, share, captured) in zip(got, want):
+        assert (r.group, r.rows, r.positives) == (g, n, pos)
+        assert r.cumulative_share == pytest.approx(share)
+        assert r.captured == pytest.approx(captured)
+        if n:
+            assert r.lift == pytest.approx(pos / n / overall)
+        else:
+            assert r.positive_rate is None and r.lift is None
+    assert got[-1].captured == pytest.approx(1.0) and got[-1].cumulative_lift == pytest.approx(1.0)
+
+
+def test_gains_table_without_positives_has_no_lift(spark):
+    df = spark.createDataFrame([(0, 0.2), (0, 0.7)], "label INT, score DOUBLE")
+    rows = met.gains_table(df, 2).orderBy("group").collect()
+    assert [(r.rows, r.positives, r.captured, r.lift) for r in rows] == [(1, 0, None, None), (1, 0, None, None)]
