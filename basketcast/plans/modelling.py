@@ -239,6 +239,25 @@ def score_all_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(out, f"{output_dir(spark, 'all-scores')}/scores")
 
 
+def score_next_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every person for the window after the data, from all history up to the latest order.
+
+    The model learnt from features at the cutoff and purchases in the window
+    that followed; here the same features are built as of the latest order
+    and scored with the kept trees.  State levels are the model's own, so a
+    state the model never saw gets all indicators 0, like a missing one.
+    Writes the scores as a table and returns it as written.
+    """
+    tm = trained_model(spark, data_dir)
+    run = open_run(spark, data_dir).next_window()
+    if len(run.feature_names) + len(tm.levels) != len(tm.feature_names):
+        raise mdl.TrainingError("the model was trained on a different set of feature tables")
+    exprs = [F.col(n) for n in run.feature_names] + enc.indicator_columns(list(tm.levels))
+    frame = mdl.model_frame(run.feature_table, exprs, keep=[PERSON])
+    out = met.predict_class(_scores(spark, tm, frame, [PERSON])).select(PERSON, "score", "predicted")
+    return write_table(out, f"{output_dir(spark, 'next-window')}/scores")
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split count of every model feature in the kept trees, in model order."""
     tm = trained_model(spark, data_dir)

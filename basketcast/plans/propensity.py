@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.config import DEFAULT_CONFIG, JobConfig
+from basketcast.functions.times import days_before
 from basketcast.operators import features as feat
 from basketcast.operators import labels as lab
 from basketcast.operators import prepare as prep
@@ -26,11 +27,23 @@ PERSON = feat.PERSON
 class PropensityRun:
     """Lazy tables of one run: sources in, labels and features out."""
 
-    def __init__(self, sources: Sources, config: JobConfig = DEFAULT_CONFIG, as_of: Column | None = None):
-        """``as_of`` limits the run to valid orders placed at or before that time."""
+    def __init__(
+        self, sources: Sources, config: JobConfig = DEFAULT_CONFIG, as_of: Column | None = None, ahead: bool = False
+    ):
+        """``as_of`` limits the run to valid orders placed at or before that time.
+
+        With ``ahead`` the run looks at the window after the data instead:
+        history is every valid order up to the latest one, and labels, being
+        in the future, are all 0.
+        """
         self.sources = sources
         self.config = config
         self.as_of = as_of
+        self.ahead = ahead
+
+    def next_window(self) -> PropensityRun:
+        """The run whose features describe persons as of the latest order, for scoring the coming window."""
+        return PropensityRun(self.sources, self.config, as_of=self.as_of, ahead=True)
 
     def earlier(self) -> PropensityRun:
         """The same job as it ran one horizon ago, when the data ended at this run's cutoff.
@@ -67,7 +80,10 @@ class PropensityRun:
     # -- time split and label -------------------------------------------
     @cached_property
     def bounds(self) -> lab.PeriodBounds:
-        return lab.bounds_of(self.valid_orders, self.config.prediction_days)
+        b = lab.bounds_of(self.valid_orders, self.config.prediction_days)
+        if not self.ahead:
+            return b
+        return lab.PeriodBounds(max_date=b.max_date, window_start=days_before(b.max_date, -1), cutoff=b.max_date)
 
     @cached_property
     def window_orders(self) -> DataFrame:

@@ -135,3 +135,22 @@ def test_features_ignore_partitioning(spark, parts):
         s.customers, s.purchase_orders, s.order_items, s.products, s.category_translation, s.order_payments, s.order_reviews)])
     got = {r[0]: tuple(r[1:]) for r in PropensityRun(shuffled, CONFIG).feature_table.collect()}
     assert got == EXPECTED
+
+
+# History up to the latest order (2018-06-30 12:00); labels of the unseen window are all 0.
+# person: label, recency, frequency, monetary, target count, target amount, target recency
+AHEAD = {
+    "A": (0, 0, 3, 120.0, 2, 90.0, 0),
+    "B": (0, 90, 1, 40.0, 0, 0.0, 9999),
+    "C": (0, 89, 1, 60.0, 1, 60.0, 89),
+    "D": (0, 89, 1, 50.0, 1, 50.0, 89),
+    "E": (0, 121, 1, 0.0, 0, 0.0, 9999),
+}
+
+
+def test_next_window_features_use_all_history(spark):
+    table = PropensityRun(_sources(spark), CONFIG).next_window().feature_table
+    cols = ["customer_unique_id", "label", "recency", "frequency", "monetary",
+            "target_purchase_count", "target_purchase_amount", "target_recency"]
+    got = {r[0]: tuple(r[1:]) for r in table.select(*cols).collect()}
+    assert got == AHEAD
