@@ -101,7 +101,9 @@ def fit_boosted_trees(
 def tree_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     """Flat node table of a saved boosted-tree model.
 
-    ``tree`` counts from 0; a node is internal when ``left >= 0``.
+    ``tree`` counts from 0; a node is internal when ``left >= 0``.  ``gain``
+    is the split's impurity decrease per unit of weight and ``weight`` the
+    weighted row count reaching the node.
     """
     data = spark.read.parquet(f"{model_path}/data")
     return data.select(
@@ -112,6 +114,8 @@ def tree_nodes(spark: SparkSession, model_path: str) -> DataFrame:
         F.col("nodeData.rightChild").alias("right"),
         F.col("nodeData.split.featureIndex").alias("feature"),
         F.try_element_at("nodeData.split.leftCategoriesOrThreshold", F.lit(1)).alias("threshold"),
+        F.col("nodeData.gain").alias("gain"),
+        F.try_element_at("nodeData.impurityStats", F.lit(1)).alias("weight"),
     )
 
 
@@ -253,3 +257,24 @@ def split_counts(nodes: DataFrame, feature_names: DataFrame, rounds: int) -> Dat
     return feature_names.join(used, "position", "left").select(
         "position", "feature", F.coalesce("_splits", F.lit(0)).cast("bigint").alias("importance")
     )
+
+
+def split_gains(nodes: DataFrame, feature_names: DataFrame, rounds: int) -> DataFrame:
+    """Total gain of the splits on each feature in the first ``rounds`` trees, 0 if unused.
+
+    A split adds its gain times the weight reaching it (the impurity it
+    removes); ``gain_share`` divides by the total over all features.  Over
+    all trees the shares equal MLlib's ``featureImportances``.
+    """
+    used = (
+        nodes.where((F.col("tree") < rounds) & (F.col("left") >= 0))
+        .groupBy(F.col("feature").alias("position"))
+        .agg(F.sum(F.col("gain") * F.col("weight")).alias("_gain"))
+    )
+    total = used.agg(F.sum("_gain")).scalar()
+    return feature_names.join(used, "position", "left").select(
+        "position",
+        "feature",
+        F.coalesce("_gain", F.lit(0.0)).alias("gain"),
+        F.coalesce(F.try_divide(F.col("_gain"), total), F.lit(0.0)).alias("gain_share"),
+    )

@@ -265,6 +265,13 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return mdl.split_counts(nodes, _feature_table(spark, tm), tm.best_iteration).select("feature", "importance")
 
 
+def gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total split gain of every model feature in the kept trees and its share, in model order."""
+    tm = trained_model(spark, data_dir)
+    nodes = mdl.tree_nodes(spark, tm.model_path)
+    return mdl.split_gains(nodes, _feature_table(spark, tm), tm.best_iteration).select("feature", "gain", "gain_share")
+
+
 def _top(importance: DataFrame, k: int) -> DataFrame:
     top = importance.orderBy(F.desc("importance"), F.asc("feature")).limit(k)
     order = Window.orderBy(F.desc("importance"), F.asc("feature"))

@@ -85,6 +85,14 @@ def test_planted_signal_is_recovered(spark, planted, tmp_path_factory):
     internal = nodes.where(F.col("left") >= 0).count()
     assert sum(imp.values()) == internal
 
+    gains = {r.feature: r for r in mdl.split_gains(nodes, names, len(trees)).collect()}
+    assert max(gains, key=lambda f: gains[f].gain) == "a"
+    mllib = model.featureImportances.toArray()
+    for i, f in enumerate("abc"):
+        assert gains[f].gain_share == pytest.approx(float(mllib[i]), abs=1e-9)
+    early = {r.feature: r.gain for r in mdl.split_gains(nodes, names, 3).collect()}
+    assert sum(early.values()) < sum(g.gain for g in gains.values())
+
     # All trees: our margin gives MLlib's own probability.
     ours = {r.key: r.margin for r in mdl.margin_at(test, 3, trees, model.treeWeights, ["key"]).collect()}
     theirs = model.transform(mdl.with_vector(test, 3)).select("key", "probability").collect()
