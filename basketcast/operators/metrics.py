@@ -141,7 +141,8 @@ def calibration_bins(scored: DataFrame, bins: int = 10, label: str = "label", sc
     if bins < 1:
         raise ValueError("bins must be at least 1")
     s = checked_score(F.col(score))
-    bucket = F.greatest(F.lit(0), F.least(F.floor(s * bins).cast("int"), F.lit(bins - 1)))
+    clamped = F.least(F.greatest(s, F.lit(0.0)), F.lit(1.0))
+    bucket = F.least(F.floor(clamped * bins).cast("int"), F.lit(bins - 1))
     per_bin = scored.groupBy(bucket.alias("bin")).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(F.col(label) == 1).alias("_pos"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -101,7 +102,7 @@ def _brute_bins(rows, bins):
     out = []
     total = len(rows)
     for b in range(bins):
-        inside = [(y, s) for y, s in rows if min(max(int(s * bins // 1), 0), bins - 1) == b]
+        inside = [(y, s) for y, s in rows if min(int(min(max(s, 0.0), 1.0) * bins // 1), bins - 1) == b]
         n = len(inside)
         mean = sum(s for _, s in inside) / n if n else None
         rate = sum(y for y, _ in inside) / n if n else None
@@ -114,7 +115,7 @@ def test_calibration_bins_equal_brute_force(spark, bins):
     rng = random.Random(11)
     # Odd rows on purpose: scores exactly on bin edges, at 0 and 1, and slightly outside [0, 1].
     rows = [(int(rng.random() < 0.2), round(rng.random() * 0.8, 3)) for _ in range(500)]
-    rows += [(1, 0.0), (0, 1.0), (1, 0.5), (0, 0.25), (1, 1.0000001), (0, -0.0000001)]
+    rows += [(1, 0.0), (0, 1.0), (1, 0.5), (0, 0.25), (1, 1.0000001), (0, -0.0000001), (1, float("inf"))]
     df = spark.createDataFrame(rows, "label INT, score DOUBLE")
     got = met.calibration_bins(df, bins).orderBy("bin").collect()
     want = _brute_bins(rows, bins)
@@ -125,7 +126,8 @@ def test_calibration_bins_equal_brute_force(spark, bins):
         assert r.weight == pytest.approx(weight)
         if n:
             assert r.mean_score == pytest.approx(mean) and r.observed_rate == pytest.approx(rate)
-            assert r.gap == pytest.approx(rate - mean)
+            if math.isfinite(mean):
+                assert r.gap == pytest.approx(rate - mean)
         else:
             assert r.mean_score is None and r.observed_rate is None and r.gap is None
 
