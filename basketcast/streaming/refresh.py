@@ -16,9 +16,11 @@ arrives.  Two streaming queries keep what labelling needs:
    its own new rows.  Matches go to a file sink, committed once per batch.
 
 After each micro-batch of matches, persons whose label flipped (a new target
-order, or the window moving past their last one) are appended to a label
-change log.  The label table is the latest change per person, 0 for
-everyone else; a refresh that runs twice finds nothing left to change.
+order, or the window moving past their last one) or whose last target
+purchase moved are appended to a label change log, which also records that
+last purchase time; a batch therefore merges only its own matches with the
+log.  The label table is the latest change per person, 0 for everyone else;
+a refresh that runs twice finds nothing left to change.
 
 Features
 --------
@@ -43,7 +45,7 @@ from basketcast.streaming.orders import stream_table
 PERSON = "customer_unique_id"
 LATEST = "latest_ts TIMESTAMP_NTZ, batch_id BIGINT"
 TARGET_ORDERS = "order_id STRING, customer_id STRING, purchase_ts TIMESTAMP_NTZ"
-CHANGES = f"{PERSON} STRING, label INT, batch_id BIGINT"
+CHANGES = f"{PERSON} STRING, label INT, last_target_ts TIMESTAMP_NTZ, batch_id BIGINT"
 
 
 def target_orders_stream(orders: DataFrame, items: DataFrame, target_products: DataFrame) -> DataFrame:
@@ -71,33 +73,52 @@ def current_labels(spark: SparkSession, out_dir: str, persons: DataFrame) -> Dat
     )
 
 
-def refresh_labels(spark: SparkSession, out_dir: str, id_map: DataFrame, prediction_days: int, change_id: int) -> None:
-    """Append the persons whose label differs from the change log's latest value.
-
-    Reads only the target orders and the small log of latest times, never all
-    orders.  ``change_id`` must exceed every id already in the log.
+def refresh_labels(
+    spark: SparkSession,
+    out_dir: str,
+    id_map: DataFrame,
+    prediction_days: int,
+    change_id: int,
+    new_targets: DataFrame | None = None,
+) -> None:
+    """Append a change for every person whose label or last target purchase moved.
+
+    The change log carries each person's last target purchase time, so a
+    refresh merges the log's latest state with this batch's target orders
+    only (``new_targets``, none for a settling pass) and never re-reads
+    earlier orders: the work per batch grows with the batch and the number
+    of buyers, not with all orders seen.  A person turns 1 when their last
+    target purchase is in the window and 0 when the window moves past it.
+    ``change_id`` must exceed every id already in the log.
     """
     latest = spark.read.schema(LATEST).parquet(f"{out_dir}/latest_purchase").select(F.max("latest_ts")).scalar()
     window_start = days_before(latest, prediction_days - 1)
-    positives = (
-        spark.read.schema(TARGET_ORDERS).parquet(f"{out_dir}/target_orders")
-        .join(id_map, "customer_id")
-        .groupBy(PERSON)
-        .agg(F.max("purchase_ts").alias("_last"))
-        .where(F.col("_last") >= window_start)
-        .select(PERSON)
-    )
-    previous = (
+    known = (
         spark.read.schema(CHANGES).parquet(f"{out_dir}/label_changes")
         .groupBy(PERSON)
-        .agg(F.max_by("label", "batch_id").alias("label"))
-        .where(F.col("label") == 1)
-        .select(PERSON)
+        .agg(F.max_by(F.struct("label", "last_target_ts"), "batch_id").alias("_s"))
+        .select(PERSON, F.col("_s.label").alias("_was"), F.col("_s.last_target_ts").alias("_last"))
+    )
+    if new_targets is None:
+        merged = known.withColumn("_arrived", F.lit(None).cast("timestamp_ntz"))
+    else:
+        arrived = (
+            new_targets.join(id_map, "customer_id")
+            .groupBy(PERSON)
+            .agg(F.max("purchase_ts").alias("_arrived"))
+        )
+        merged = known.join(arrived, PERSON, "full_outer")
+    last = F.greatest("_last", "_arrived")
+    rows = merged.select(
+        PERSON,
+        F.coalesce("_was", F.lit(0)).alias("_was"),
+        "_last",
+        last.alias("last_target_ts"),
+        F.coalesce((last >= window_start).cast("int"), F.lit(0)).alias("label"),
     )
-    turned_on = positives.join(previous, PERSON, "left_anti").withColumn("label", F.lit(1))
-    turned_off = previous.join(positives, PERSON, "left_anti").withColumn("label", F.lit(0))
-    turned_on.unionByName(turned_off).select(
-        PERSON, F.col("label").cast("int"), F.lit(change_id).cast("bigint").alias("batch_id")
+    changed = rows.where((F.col("label") != F.col("_was")) | ~F.col("last_target_ts").eqNullSafe(F.col("_last")))
+    changed.select(
+        PERSON, F.col("label").cast("int"), "last_target_ts", F.lit(change_id).cast("bigint").alias("batch_id")
     ).write.mode("append").parquet(f"{out_dir}/label_changes")
 
 
@@ -143,8 +164,13 @@ def run_label_refresh(
     latest_q.awaitTermination()
 
     def keep_targets(batch: DataFrame, batch_id: int) -> None:
+        # Used twice (kept, then merged into the labels): keep it rather than rerun the join.
+        batch.persist()
         batch.write.mode("append").parquet(f"{out_dir}/target_orders")
-        refresh_labels(spark, out_dir, id_map, config.prediction_days, _next_change_id(spark, out_dir))
+        refresh_labels(
+            spark, out_dir, id_map, config.prediction_days, _next_change_id(spark, out_dir), new_targets=batch
+        )
+        batch.unpersist()
 
     match_q = (
         target_orders_stream(orders, items, target_products)

@@ -98,6 +98,13 @@ def test_label_refresh_matches_batch_labels_with_lines_before_orders(spark, smal
     want = labelling.purchase_label(spark, small_dir)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
+    # Nothing new arrived: a further refresh finds nothing to change.
+    changes = spark.read.schema(sr.CHANGES).parquet(f"{out}/label_changes").count()
+    sr.run_label_refresh(
+        spark, so.stream_table(spark, src, "purchase_orders"), so.stream_table(spark, src, "order_items"), *args, out
+    )
+    assert spark.read.schema(sr.CHANGES).parquet(f"{out}/label_changes").count() == changes
+
 
 def test_feature_refresh_ends_in_batch_feature_table(spark, small_dir):
     src = _fresh("facts-src-")
