@@ -217,3 +217,17 @@ def gains_table(
         F.try_divide(rate, overall).alias("lift"),
         F.try_divide(cum_rate, overall).alias("cumulative_lift"),
     )
+
+
+def top_scored(scored: DataFrame, k: int, key: str, score: str = "score") -> DataFrame:
+    """The ``k`` rows with the highest scores, ties broken by ``key``, ranked from 1.
+
+    Planned as a per-partition top ``k`` and one merge of those candidates,
+    so only ``k`` rows per partition move; the rank window then runs over
+    ``k`` rows.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    order = [F.desc(score), F.asc(key)]
+    top = scored.select("*", checked_score(F.col(score)).alias("_s")).orderBy(F.desc("_s"), F.asc(key)).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *scored.columns)

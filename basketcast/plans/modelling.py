@@ -258,6 +258,12 @@ def score_next_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(out, f"{output_dir(spark, 'next-window')}/scores")
 
 
+def campaign_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The persons most likely to buy in the coming window, best first (1000 by default)."""
+    scores = score_next_window(spark, data_dir)
+    return met.top_scored(scores, DEFAULT_CONFIG.campaign_size, PERSON)
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split count of every model feature in the kept trees, in model order."""
     tm = trained_model(spark, data_dir)

@@ -179,3 +179,14 @@ def test_gains_table_without_positives_has_no_lift(spark):
     df = spark.createDataFrame([(0, 0.2), (0, 0.7)], "label INT, score DOUBLE")
     rows = met.gains_table(df, 2).orderBy("group").collect()
     assert [(r.rows, r.positives, r.captured, r.lift) for r in rows] == [(1, 0, None, None), (1, 0, None, None)]
+
+
+@pytest.mark.parametrize("k", [1, 7, 50, 1000])
+def test_top_scored_equals_sorting_everything(spark, k):
+    rng = random.Random(3)
+    # Coarse scores, so ties are common and broken by key.
+    rows = [(f"p{i:04d}", round(rng.random(), 1)) for i in range(300)]
+    df = spark.createDataFrame(rows, "person STRING, score DOUBLE").repartition(5)
+    got = [(r.rank, r.person, r.score) for r in met.top_scored(df, k, "person").orderBy("rank").collect()]
+    want = sorted(rows, key=lambda r: (-r[1], r[0]))[:k]
+    assert got == [(i + 1, p, s) for i, (p, s) in enumerate(want)]
