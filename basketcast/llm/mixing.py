@@ -176,8 +176,12 @@ def domain(source: Column) -> Column:
     return F.when(source == "src0", "crawl").when(source.isin(*COLLECTIONS), "collections").otherwise(OTHER)
 
 
-def mix_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents by domain, language and source, repeated where their weight asks for it."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+def mix_corpus(docs: DataFrame) -> DataFrame:
+    """Mix documents with ``lang`` and ``source`` by TREE, repeated where their weight asks for it."""
     levels = [domain(F.col("source")), F.col("lang"), F.col("source")]
     return mix(docs, TREE, levels, count_tokens(read_ranks(), "text"))
+
+
+def mix_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents, once for each epoch that draws them."""
+    return mix_corpus(spark.read.parquet(f"{sf_dir}/documents.parquet"))
