@@ -196,12 +196,15 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, into: str = "repeats") -
     texts = docs.select(row.alias("row"), "text").where(F.octet_length("text") >= length)
     samples = texts.mapInArrow(lambda b: _samples(b, length), "row bigint, first bigint, last bigint, at bigint, gram bigint, name bigint")
     grams = samples.groupBy("gram").agg(F.count("*").alias("n"), (F.min("name") != F.max("name")).alias("open")).where("n > 1")
-    samples.join(grams.drop("n"), "gram").write.parquet(f"{folder}/samples")
+    # A written table on each side lets Spark split a join's hot keys.
+    grams.drop("n").write.parquet(f"{folder}/grams")
+    samples.join(spark.read.parquet(f"{folder}/grams"), "gram").write.parquet(f"{folder}/samples")
     shared = spark.read.parquet(f"{folder}/samples")
     # Of equal surroundings one is enough to sort the others against.
     unsure = shared.where("open")
     names = unsure.groupBy("gram", "name").agg(F.count("*").alias("n"), F.min(F.struct("row", "first")).alias("one"))
-    unsure = unsure.join(names, ["gram", "name"])
+    names.write.parquet(f"{folder}/names")
+    unsure = unsure.join(spark.read.parquet(f"{folder}/names"), ["gram", "name"])
     runs = unsure.where((F.col("n") == 1) | (F.col("one") == F.struct("row", "first")))
     by_row = runs.groupBy("row").agg(F.collect_list(F.struct("first", "last", "at", "gram")).alias("runs"))
     items = texts.join(by_row, "row").mapInArrow(lambda b: _surroundings(b, length), "row bigint, first bigint, at bigint, key bigint, text binary")
