@@ -43,10 +43,6 @@ class JobConfig:
     gain_groups: int = 10
     # Persons on the campaign list of the coming window.
     campaign_size: int = 1000
-    # Upper bound on distinct state values turned into indicator columns.
-    # The vocabulary is collected to name model columns, so it must stay small;
-    # more levels than this is reported as an error instead of being cut.
-    max_state_levels: int = 5000
 
     def __post_init__(self) -> None:
         if self.prediction_days < 1:

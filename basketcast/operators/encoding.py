@@ -2,9 +2,8 @@
 
 Every distinct non-null state value becomes a level, kept as exact text (a
 lower-case or padded value is a level of its own) and ordered by bytes.  A
-null state has all indicators 0.  The vocabulary names model columns, so it is
-collected to the driver; its size is checked against a bound and exceeding it
-is an error rather than a silent cut.
+null state has all indicators 0.  Only naming the model's columns brings the
+vocabulary to the driver.
 """
 
 from __future__ import annotations
@@ -16,23 +15,10 @@ from pyspark.sql.window import Window
 STATE_PREFIX = "customer_state_"
 
 
-class VocabularyTooLarge(ValueError):
-    """More distinct state values than the configured bound."""
-
-
-def state_levels(person_states: DataFrame, max_levels: int) -> list[str]:
-    """Distinct non-null states in byte order, at most ``max_levels`` of them."""
-    rows = (
-        person_states.where(F.col("customer_state").isNotNull())
-        .select("customer_state")
-        .distinct()
-        .orderBy("customer_state")
-        .limit(max_levels + 1)
-        .collect()
-    )
-    if len(rows) > max_levels:
-        raise VocabularyTooLarge(f"more than {max_levels} distinct customer_state values")
-    return [r[0] for r in rows]
+def state_levels(person_states: DataFrame) -> list[str]:
+    """Distinct non-null states in byte order, to name model columns."""
+    levels = person_states.where(F.col("customer_state").isNotNull()).select("customer_state").distinct()
+    return [r[0] for r in levels.orderBy("customer_state").collect()]
 
 
 def indicator_columns(levels: list[str], state: str = "customer_state") -> list[Column]:
@@ -40,18 +26,15 @@ def indicator_columns(levels: list[str], state: str = "customer_state") -> list[
     return [F.col(state).eqNullSafe(F.lit(level)).cast("int") for level in levels]
 
 
-def one_hot_long(person_states: DataFrame, levels: list[str]) -> DataFrame:
-    """One row per (person, level) with the 0/1 indicator.
+def one_hot_long(person_states: DataFrame) -> DataFrame:
+    """One row per (person, level) with the 0/1 indicator, every level kept.
 
-    Generated with ``explode`` over the literal level list, so no join is
-    needed and each person row is expanded where it already lies.
+    The vocabulary reaches the person rows as one array, so each row is
+    expanded where it lies.
     """
-    if not levels:
-        return person_states.select(
-            "customer_unique_id", F.lit(None).cast("string").alias("level"), F.lit(0).alias("indicator")
-        ).limit(0)
-    exploded = person_states.select(
-        "customer_unique_id", "customer_state", F.explode(F.array(*[F.lit(v) for v in levels])).alias("level")
+    levels = person_states.agg(F.array_sort(F.collect_set("customer_state")).alias("levels")).scalar()
+    exploded = person_states.withColumn("_levels", levels).select(
+        "customer_unique_id", "customer_state", F.explode("_levels").alias("level")
     )
     return exploded.select(
         "customer_unique_id",

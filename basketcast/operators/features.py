@@ -64,47 +64,65 @@ def history_facts(facts: DataFrame, hist_orders: DataFrame) -> DataFrame:
     return facts.join(hist_orders.select("order_id", "purchase_ts", PERSON), "order_id")
 
 
-def order_line_rollup(enriched_items: DataFrame, category: str) -> DataFrame:
-    """One row per order: spend on all lines and on lines of ``category``.
+def order_spend(items: DataFrame) -> DataFrame:
+    """Per order: the exact sum of its lines' prices."""
+    return items.groupBy("order_id").agg(F.sum("price").alias("order_value"))
 
-    Reducing lines to orders first means the person-level step counts orders
-    without a distinct aggregate and shuffles one row per order.
-    """
-    is_target = F.col("category_english") == F.lit(category)
-    return enriched_items.groupBy("order_id").agg(
-        F.sum("price").alias("order_value"),
-        F.sum(F.when(is_target, F.col("price"))).alias("target_value"),
-        F.max(F.when(is_target, F.lit(1))).alias("has_target"),
-    )
 
+def target_spend(target_lines: DataFrame) -> DataFrame:
+    """Per order with a target-category line: what such lines cost, and a flag."""
+    return target_lines.groupBy("order_id").agg(F.sum("price").alias("target_value"), F.lit(1).alias("has_target"))
 
-def rfm_and_category_block(
-    hist_orders: DataFrame, line_rollup: DataFrame, bounds: PeriodBounds
-) -> DataFrame:
-    """Recency, frequency, monetary and the target-category block per person with history.
+
+def spend_block(hist_orders: DataFrame, spend: DataFrame, bounds: PeriodBounds) -> DataFrame:
+    """Recency, frequency and monetary value per person with history.
 
     ``frequency`` counts history orders with or without lines (order ids are
     unique).  Money is summed as exact decimals and returned as double.
     """
-    joined = hist_orders.join(line_rollup, "order_id", "left")
-    has_target = F.col("has_target") == 1
-    agg = joined.groupBy(PERSON).agg(
+    agg = hist_orders.join(spend, "order_id", "left").groupBy(PERSON).agg(
         F.max("purchase_ts").alias("_last_ts"),
         F.count(F.lit(1)).alias("frequency"),
-        F.sum("order_value").alias("_monetary"),
-        F.count_if(has_target).alias("target_purchase_count"),
-        F.sum("target_value").alias("_target_amount"),
-        F.max(F.when(has_target, F.col("purchase_ts"))).alias("_last_target_ts"),
+        F.sum("order_value").alias("monetary_exact"),
     )
     return agg.select(
         PERSON,
         whole_days(bounds.cutoff, F.col("_last_ts")).alias("recency"),
         F.col("frequency").cast("bigint").alias("frequency"),
-        F.coalesce(F.col("_monetary"), F.lit(0)).cast("double").alias("monetary"),
+        F.coalesce(F.col("monetary_exact"), F.lit(0)).cast("double").alias("monetary"),
+        "monetary_exact",
+    )
+
+
+def target_block(hist_orders: DataFrame, target: DataFrame, bounds: PeriodBounds) -> DataFrame:
+    """Count, spend and recency of target-category orders per person with any in history."""
+    agg = hist_orders.join(target, "order_id").groupBy(PERSON).agg(
+        F.count(F.lit(1)).alias("target_purchase_count"),
+        F.sum("target_value").alias("_amount"),
+        F.max("purchase_ts").alias("_last_ts"),
+    )
+    return agg.select(
+        PERSON,
         F.col("target_purchase_count").cast("bigint").alias("target_purchase_count"),
-        F.coalesce(F.col("_target_amount"), F.lit(0)).cast("double").alias("target_purchase_amount"),
-        whole_days(bounds.cutoff, F.col("_last_target_ts")).alias("target_recency"),
-        F.col("_monetary").alias("monetary_exact"),
+        F.coalesce(F.col("_amount"), F.lit(0)).cast("double").alias("target_purchase_amount"),
+        whole_days(bounds.cutoff, F.col("_last_ts")).alias("target_recency"),
+    )
+
+
+def purchase_times(hist_orders: DataFrame) -> DataFrame:
+    """Weekday (1: Monday), hour and month of each person's last history order, and their mean days between orders."""
+    agg = hist_orders.groupBy(PERSON).agg(
+        F.max("purchase_ts").alias("_last"), F.min("purchase_ts").alias("_first"), F.count(F.lit(1)).alias("_orders")
+    )
+    span = F.col("_last") - F.col("_first")
+    parts = {"DAY": 86_400, "HOUR": 3_600, "MINUTE": 60, "SECOND": 1}
+    seconds = sum((F.extract(F.lit(p), span).cast("double") * n for p, n in parts.items()), F.lit(0.0))
+    return agg.select(
+        PERSON,
+        (F.weekday("_last") + 1).cast("int").alias("last_weekday"),
+        F.hour("_last").cast("int").alias("last_hour"),
+        F.month("_last").cast("int").alias("last_month"),
+        F.when(F.col("_orders") > 1, seconds / 86_400 / (F.col("_orders") - 1)).alias("mean_interval_days"),
     )
 
 
@@ -207,21 +225,3 @@ def impute_review_scores(persons: DataFrame, reviews: DataFrame, neutral: float)
         *[F.coalesce(F.col(c), fill).alias(c) for c in ("review_score_mean", "review_score_median", "review_score_min")],
         F.coalesce(F.col("review_count"), F.lit(0)).cast("bigint").alias("review_count"),
     )
-
-
-# Values given to persons without a matching history row.
-def feature_defaults(recency_default: int) -> dict[str, object]:
-    return {
-        "recency": recency_default,
-        "frequency": 0,
-        "monetary": 0.0,
-        "target_purchase_count": 0,
-        "target_purchase_amount": 0.0,
-        "target_recency": recency_default,
-        "payment_types_count": 0,
-        "payment_installments_mean": 0.0,
-        "payment_installments_max": 0,
-        "payment_value_sum": 0.0,
-        "payment_value_mean": 0.0,
-        "review_count": 0,
-    }

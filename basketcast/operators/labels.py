@@ -58,11 +58,6 @@ def prediction_orders(valid_orders: DataFrame, bounds: PeriodBounds) -> DataFram
     return valid_orders.where(F.col("purchase_ts") >= bounds.window_start)
 
 
-def history_window_orders(valid_orders: DataFrame, bounds: PeriodBounds) -> DataFrame:
-    """Valid orders at or before the cutoff."""
-    return valid_orders.where(F.col("purchase_ts") <= bounds.cutoff)
-
-
 def order_period_counts(orders_with_ts: DataFrame, bounds: PeriodBounds) -> DataFrame:
     """One row counting history, gap, window and invalid orders in a single scan."""
     ts = F.col("purchase_ts")

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from basketcast.config import JobConfig
 
 PERSON = "customer_unique_id"
+ROWS_PER_PARTITION = 50_000
 
 
 class TrainingError(ValueError):
@@ -71,7 +72,12 @@ def fit_boosted_trees(
     train: DataFrame, n_features: int, config: JobConfig, positive_weight: float, label: str = "label"
 ) -> GBTClassificationModel:
     """Fit seeded binary boosted trees, positives weighted by ``positive_weight``."""
-    weighted = with_vector(train, n_features).withColumn(
+    # MLlib samples split candidates by partition and row order, so both follow
+    # from the rows: the same data gives the same trees on any cluster.
+    values = [label, *[feature_column(i) for i in range(n_features)]]
+    parts = train.count() // ROWS_PER_PARTITION + 1
+    dealt = train.repartition(parts, *values).sortWithinPartitions(*values)
+    weighted = with_vector(dealt, n_features).withColumn(
         "_weight", F.when(F.col(label) == 1, F.lit(float(positive_weight))).otherwise(F.lit(1.0))
     )
     gbt = GBTClassifier(
@@ -89,12 +95,6 @@ def fit_boosted_trees(
         seed=config.seed,
     )
     data = weighted.select(label, "features", "_weight")
-    # Each boosting level runs one task per partition: a small training set
-    # written as few files would leave cores idle, so give it at least one
-    # partition per core (large inputs already have many more).
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() < cores:
-        data = data.repartition(cores)
     return gbt.fit(data)
 
 

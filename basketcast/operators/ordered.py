@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from basketcast.operators.joins import broadcast_if_small
+from basketcast.session import new_run_dir
 
 DEFAULT_RANGES = 256
 
@@ -61,6 +62,10 @@ def with_counts_below(counts: DataFrame, by: Sequence[str] = (), ranges: int = D
     The range boundaries are approximate quantiles of the distinct scores,
     collected as at most ``ranges - 1`` numbers.
     """
+    # Read three times below: written once, so that scores aren't computed again.
+    path = f"{new_run_dir(counts.sparkSession, 'score-counts')}/counts"
+    counts.write.parquet(path)
+    counts = counts.sparkSession.read.parquet(path)
     qs = [i / ranges for i in range(1, ranges)]
     row = counts.agg(F.percentile_approx("score", qs, 20 * ranges).alias("q")).first()
     cuts = sorted({float(x) for x in (row["q"] or []) if x is not None and not math.isnan(x)})

@@ -65,17 +65,9 @@ def clean_orders(orders: DataFrame) -> DataFrame:
 
 
 def quarantined_orders(orders: DataFrame) -> DataFrame:
-    """Orders with a missing or invalid purchase time, unchanged, with a reason."""
-    return (
-        with_purchase_ts(orders)
-        .where(F.col("purchase_ts").isNull())
-        .select(
-            "order_id",
-            "customer_id",
-            "order_purchase_timestamp",
-            invalid_time_reason(F.col("order_purchase_timestamp")).alias("reason"),
-        )
-    )
+    """Orders with a missing or invalid purchase time: the whole rows, unchanged, with a reason."""
+    text = F.col("order_purchase_timestamp")
+    return orders.where(parse_purchase_time(text).isNull()).select("*", invalid_time_reason(text).alias("reason"))
 
 
 def identity_map(customers: DataFrame) -> DataFrame:

@@ -17,9 +17,10 @@ def open_run(
     data_dir: str,
     config: JobConfig = DEFAULT_CONFIG,
     tables: Iterable[str] = TABLE_NAMES,
+    fmt: str = "parquet",
 ) -> PropensityRun:
-    """A lazy propensity run over the tables in ``data_dir``."""
-    return PropensityRun(read_sources(spark, data_dir, tables=tables), config)
+    """A lazy propensity run over the tables in ``data_dir``, Parquet or CSV with headers."""
+    return PropensityRun(read_sources(spark, data_dir, fmt, tables=tables), config)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketcast.operators import drift
 from basketcast.operators import features as feat
+from basketcast.operators.ordered import score_counts, with_counts_below
 from basketcast.plans.common import open_run, output_dir, write_table
 
 PERSON = feat.PERSON
@@ -38,52 +39,69 @@ def history_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_run(spark, data_dir).history_reviews.select("review_id", "order_id", "review_score", PERSON)
 
 
-def _rfm_for_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The RFM and target block joined to every person, defaults applied."""
+def rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per person."""
     run = open_run(spark, data_dir, tables=RFM_TABLES)
-    d = run.config.recency_default
-    joined = run.person_states.select(PERSON).join(run.rfm_block, PERSON, "left")
+    joined = run.person_states.select(PERSON).join(run.spend_block, PERSON, "left")
     return joined.select(
         PERSON,
-        F.coalesce("recency", F.lit(d)).cast("int").alias("recency"),
+        F.coalesce("recency", F.lit(run.config.recency_default)).cast("int").alias("recency"),
         F.coalesce("frequency", F.lit(0)).cast("bigint").alias("frequency"),
         F.coalesce("monetary", F.lit(0.0)).alias("monetary"),
-        F.coalesce("target_purchase_count", F.lit(0)).cast("bigint").alias("target_purchase_count"),
-        F.coalesce("target_purchase_amount", F.lit(0.0)).alias("target_purchase_amount"),
-        F.coalesce("target_recency", F.lit(d)).cast("int").alias("target_recency"),
     )
 
 
 def recency_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole days from each person's last history order to the cutoff, 9999 without one."""
-    return _rfm_for_all(spark, data_dir).select(PERSON, "recency")
+    return rfm_features(spark, data_dir).select(PERSON, "recency")
 
 
 def order_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct history orders per person, 0 without history."""
-    return _rfm_for_all(spark, data_dir).select(PERSON, "frequency")
+    return rfm_features(spark, data_dir).select(PERSON, "frequency")
 
 
 def monetary_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of history line prices per person, 0 without history."""
-    return _rfm_for_all(spark, data_dir).select(PERSON, "monetary")
+    return rfm_features(spark, data_dir).select(PERSON, "monetary")
 
 
-def rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recency, frequency and monetary value per person."""
-    return _rfm_for_all(spark, data_dir).select(PERSON, "recency", "frequency", "monetary")
+def rfm_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and spend of every person with history, each ranked from 1 to 5 (best).
+
+    A rank follows from the share of persons with a worse value; equal values share it.
+    """
+    run = open_run(spark, data_dir, tables=RFM_TABLES)
+    measures = {"recency": -F.col("recency"), "frequency": F.col("frequency"), "monetary": F.col("monetary")}
+    values = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), v.cast("double").alias("score")) for m, v in measures.items()]))
+    path = f"{output_dir(spark, 'rfm-values')}/values"
+    long = write_table(run.spend_block.select(PERSON, values.alias("v")).select(PERSON, "v.*"), path)
+    below = with_counts_below(score_counts(long.withColumn("label", F.lit(1)), by=["measure"]), by=["measure"])
+    rank = (1 + F.floor(5 * F.col("pos_below") / F.col("P"))).cast("int").alias("rank")
+    ranked = long.join(below.select("measure", "score", rank), ["measure", "score"])
+    return ranked.groupBy(PERSON).agg(*[F.max(F.when(F.col("measure") == m, F.col("rank"))).alias(f"{m}_rank") for m in measures])
+
+
+def purchase_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each person with history last bought, and how often they do."""
+    return feat.purchase_times(open_run(spark, data_dir, tables=RFM_TABLES).history_orders)
 
 
 def category_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, spend and recency of history orders holding a target-category line."""
-    return _rfm_for_all(spark, data_dir).select(
-        PERSON, "target_purchase_count", "target_purchase_amount", "target_recency"
+    run = open_run(spark, data_dir, tables=RFM_TABLES)
+    joined = run.person_states.select(PERSON).join(run.target_block, PERSON, "left")
+    return joined.select(
+        PERSON,
+        F.coalesce("target_purchase_count", F.lit(0)).cast("bigint").alias("target_purchase_count"),
+        F.coalesce("target_purchase_amount", F.lit(0.0)).alias("target_purchase_amount"),
+        F.coalesce("target_recency", F.lit(run.config.recency_default)).cast("int").alias("target_recency"),
     )
 
 
 def prior_purchase_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """1 for persons with a target-category history order, else 0."""
-    return _rfm_for_all(spark, data_dir).select(
+    return category_history(spark, data_dir).select(
         PERSON, (F.col("target_purchase_count") > 0).cast("int").alias("has_purchased_target_before")
     )
 
@@ -144,7 +162,8 @@ def feature_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     run = open_run(spark, data_dir)
     table = (
         run.labels.select(PERSON, "label")
-        .join(run.rfm_block, PERSON, "left")
+        .join(run.spend_block, PERSON, "left")
+        .join(run.target_block, PERSON, "left")
         .join(run.payment_block.select(PERSON, "payment_value_exact"), PERSON, "left")
         .join(run.review_block.select(PERSON, "review_count", "review_score_mean"), PERSON, "left")
     )
@@ -168,8 +187,10 @@ def _at_default(name: str) -> Column:
         return F.col("label") == 0
     if name in feat.PAYMENT_COLUMNS:
         return F.col("payment_types_count") == 0
-    if name in feat.REVIEW_COLUMNS:
+    if name == "review_count":
         return F.col("review_count") == 0
+    if name in feat.REVIEW_COLUMNS:  # reviews may lack a score
+        return F.col("review_score_filled")
     if name.startswith("target_") or name == "has_purchased_target_before":
         return F.col("target_purchase_count") == 0
     return F.col("frequency") == 0
@@ -186,8 +207,9 @@ def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     current = open_run(spark, data_dir)
     earlier = current.earlier()
     out = output_dir(spark, "drift")
-    cur = write_table(current.feature_table, f"{out}/current_features")
-    ear = write_table(earlier.feature_table, f"{out}/earlier_features")
+    filled = F.col("review_score_mean").isNull().alias("review_score_filled")
+    cur = write_table(current.feature_rows(filled), f"{out}/current_features")
+    ear = write_table(earlier.feature_rows(filled), f"{out}/earlier_features")
     defaults = {name: _at_default(name) for name in ("label", *current.feature_names)}
     active = F.col("frequency") > 0
 

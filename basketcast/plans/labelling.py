@@ -103,10 +103,9 @@ def horizon_positive_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     run = open_run(spark, data_dir, tables=LABEL_TABLES)
     latest = run.bounds.max_date
     starts = {d: days_before(latest, d - 1) for d in HORIZONS_DAYS}
-    targets = run.order_rollup.where(F.col("has_target") == 1).select("order_id")
     last = (
         run.person_orders.where(F.col("purchase_ts") >= starts[max(HORIZONS_DAYS)])
-        .join(targets, "order_id", "left_semi")
+        .join(run.target_spend, "order_id", "left_semi")
         .groupBy(PERSON)
         .agg(F.max("purchase_ts").alias("_last"))
     )

@@ -1,15 +1,18 @@
 """Jobs that encode, split, train, score and evaluate the propensity model.
 
-Training runs once per session, data folder and configuration: the fitted
-model, its feature names, the split, the per-round validation AUC and a
-summary row are saved together in a fresh folder below the shared root, and
-the scoring and evaluation jobs read them from there.
+Every job takes a ``JobConfig`` and the format of the source files.  A model is
+trained on first use and then shared by the jobs of a session, as long as the
+source files stay as they are: the fitted model, its feature names, the split,
+the per-round validation AUC and a summary row are saved together in a fresh
+folder below the shared root, and the scoring and evaluation jobs read them
+from there.  The end-to-end jobs always train.
 """
 
 from __future__ import annotations
 
 import threading
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +27,7 @@ from basketcast.operators.sampling import stratified_split as split_rows
 from basketcast.plans.common import open_run, output_dir, write_table
 from basketcast.plans.propensity import PropensityRun
 from basketcast.session import ensure_checkpoint_dir
+from basketcast.sources.tables import TABLE_NAMES
 
 PERSON = "customer_unique_id"
 LABEL_TABLES = ["customers", "purchase_orders", "order_items", "products", "category_translation"]
@@ -33,8 +37,7 @@ LABEL_TABLES = ["customers", "purchase_orders", "order_items", "products", "cate
 def one_hot_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """One 0/1 indicator per (person, state level)."""
     run = open_run(spark, data_dir, tables=LABEL_TABLES)
-    levels = enc.state_levels(run.person_states, run.config.max_state_levels)
-    return enc.one_hot_long(run.person_states, levels)
+    return enc.one_hot_long(run.person_states)
 
 
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +109,13 @@ _TRAINED: dict[tuple, TrainedModel] = {}
 _LOCK = threading.Lock()
 
 
-def train(run: PropensityRun, spark: SparkSession) -> TrainedModel:
+def train(run: PropensityRun, spark: SparkSession, with_history: bool = False) -> TrainedModel:
     """Encode, split, fit, save and choose the round count by validation AUC.
 
+    ``with_history`` leaves out persons without an order up to the cutoff: they
+    are known only from what they did later, so a model for the future must not
+    learn from them.
+
     Saved below a fresh folder: ``model_frame`` (features and split of every
     person), ``gbt`` (the MLlib model), ``feature_names``, ``auc_by_round``
     and ``summary``.
@@ -116,10 +123,11 @@ def train(run: PropensityRun, spark: SparkSession) -> TrainedModel:
     cfg = run.config
     ensure_checkpoint_dir(spark)
     out = output_dir(spark, "model")
-    levels = enc.state_levels(run.person_states, cfg.max_state_levels)
+    levels = enc.state_levels(run.person_states)
     names = enc.feature_names(run.feature_names, levels)
     exprs = [F.col(n) for n in run.feature_names] + enc.indicator_columns(levels)
-    frame = write_table(mdl.model_frame(run.feature_table, exprs, keep=[PERSON, "label"]), f"{out}/features")
+    features = run.feature_table.where(F.col("frequency") > 0) if with_history else run.feature_table
+    frame = write_table(mdl.model_frame(features, exprs, keep=[PERSON, "label"]), f"{out}/features")
     split = write_table(split_rows(frame, PERSON, "label", cfg.test_fraction, cfg.seed), f"{out}/model_frame")
     spark.createDataFrame(list(enumerate(names)), "position INT, feature STRING").write.parquet(
         f"{out}/feature_names"
@@ -168,12 +176,23 @@ def train(run: PropensityRun, spark: SparkSession) -> TrainedModel:
     return trained
 
 
-def trained_model(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT_CONFIG) -> TrainedModel:
-    """The model of this session, data folder and configuration, trained on first use."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), config)
+def _source_state(spark: SparkSession, data_dir: str, fmt: str) -> tuple:
+    """The number of source files and a hash of their names, sizes and times; no content is read."""
+    paths = [f"{data_dir.rstrip('/')}/{name}.{fmt}" for name in TABLE_NAMES]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    state = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return tuple(files.agg(F.count(F.lit(1)), state).first())
+
+
+def trained_model(
+    spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT_CONFIG, fmt: str = "parquet", with_history: bool = False
+) -> TrainedModel:
+    """The model of this session for these source files and settings, trained on first use."""
+    state = _source_state(spark, data_dir, fmt)
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), config, fmt, with_history, state)
     with _LOCK:
         if key not in _TRAINED:
-            _TRAINED[key] = train(open_run(spark, data_dir, config), spark)
+            _TRAINED[key] = train(open_run(spark, data_dir, config, fmt=fmt), spark, with_history)
         return _TRAINED[key]
 
 
@@ -189,9 +208,9 @@ def _feature_table(spark: SparkSession, tm: TrainedModel) -> DataFrame:
 
 
 # -- model jobs ----------------------------------------------------------------
-def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_classifier(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> DataFrame:
     """One row per fitted tree: round, internal nodes and leaves."""
-    tm = trained_model(spark, data_dir)
+    tm = trained_model(spark, data_dir, config, fmt)
     nodes = mdl.tree_nodes(spark, tm.model_path)
     return nodes.groupBy("tree").agg(F.count_if(F.col("left") >= 0).alias("_internal")).select(
         (F.col("tree") + 1).cast("int").alias("tree"),
@@ -200,15 +219,15 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def train_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_propensity_model(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> DataFrame:
     """Rounds fitted, chosen round, its AUC and the training-side counts and weight."""
-    tm = trained_model(spark, data_dir)
+    tm = trained_model(spark, data_dir, config, fmt)
     return spark.read.parquet(f"{tm.model_dir}/summary")
 
 
-def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_stopping(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> DataFrame:
     """Validation AUC per evaluated round, marking the round early stopping chose."""
-    tm = trained_model(spark, data_dir)
+    tm = trained_model(spark, data_dir, config, fmt)
     aucs = spark.read.parquet(f"{tm.model_dir}/auc_by_round")
     return aucs.where(F.col("round") <= tm.last_evaluated).select(
         F.col("round").cast("int").alias("round"),
@@ -217,65 +236,66 @@ def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_proba(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> DataFrame:
     """Positive-class probability of every held-out person, truncated at the chosen round.
 
     Writes the scored rows and returns them as written.
     """
-    tm = trained_model(spark, data_dir)
+    tm = trained_model(spark, data_dir, config, fmt)
     test = tm.frame(spark).where(F.col("split") == "test")
     scored = _scores(spark, tm, test, [PERSON, "label"])
     return write_table(scored, f"{output_dir(spark, 'test-scores')}/scores")
 
 
-def score_all_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_all_persons(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> DataFrame:
     """Score and hard prediction for every person, train and test alike.
 
     Writes the scores as a table and returns it as written.
     """
-    tm = trained_model(spark, data_dir)
+    tm = trained_model(spark, data_dir, config, fmt)
     scored = _scores(spark, tm, tm.frame(spark), [PERSON, "split"])
     out = met.predict_class(scored).select(PERSON, "split", "score", "predicted")
     return write_table(out, f"{output_dir(spark, 'all-scores')}/scores")
 
 
-def score_next_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every person for the window after the data, from all history up to the latest order.
+def score_next_window(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> DataFrame:
+    """Score every person with an order for the window after the data, from all history up to the latest one.
 
-    The model learnt from features at the cutoff and purchases in the window
-    that followed; here the same features are built as of the latest order
-    and scored with the kept trees.  State levels are the model's own, so a
-    state the model never saw gets all indicators 0, like a missing one.
+    The model learnt from persons with history at the cutoff and what they
+    bought in the window that followed; here the same features are built as of
+    the latest order and scored with the kept trees.  Persons who never ordered
+    have nothing to be judged by and aren't scored.  State levels are the
+    model's own, so a state it never saw gets all indicators 0, like a missing one.
     Writes the scores as a table and returns it as written.
     """
-    tm = trained_model(spark, data_dir)
-    run = open_run(spark, data_dir).next_window()
+    tm = trained_model(spark, data_dir, config, fmt, with_history=True)
+    run = open_run(spark, data_dir, config, fmt=fmt).next_window()
     if len(run.feature_names) + len(tm.levels) != len(tm.feature_names):
         raise mdl.TrainingError("the model was trained on a different set of feature tables")
     exprs = [F.col(n) for n in run.feature_names] + enc.indicator_columns(list(tm.levels))
-    frame = mdl.model_frame(run.feature_table, exprs, keep=[PERSON])
+    frame = mdl.model_frame(run.feature_table.where(F.col("frequency") > 0), exprs, keep=[PERSON])
     out = met.predict_class(_scores(spark, tm, frame, [PERSON])).select(PERSON, "score", "predicted")
     return write_table(out, f"{output_dir(spark, 'next-window')}/scores")
 
 
-def campaign_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_targets(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> DataFrame:
     """The persons most likely to buy in the coming window, best first (1000 by default)."""
-    scores = score_next_window(spark, data_dir)
-    return met.top_scored(scores, DEFAULT_CONFIG.campaign_size, PERSON)
+    scores = score_next_window(spark, data_dir, config, fmt)
+    return met.top_scored(scores, config.campaign_size, PERSON)
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> DataFrame:
     """Split count of every model feature in the kept trees, in model order."""
-    tm = trained_model(spark, data_dir)
+    tm = trained_model(spark, data_dir, config, fmt)
     nodes = mdl.tree_nodes(spark, tm.model_path)
-    return mdl.split_counts(nodes, _feature_table(spark, tm), tm.best_iteration).select("feature", "importance")
+    return mdl.split_counts(nodes, _feature_table(spark, tm), tm.best_iteration).orderBy("position").select("feature", "importance")
 
 
-def gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def gain_importance(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> DataFrame:
     """Total split gain of every model feature in the kept trees and its share, in model order."""
-    tm = trained_model(spark, data_dir)
+    tm = trained_model(spark, data_dir, config, fmt)
     nodes = mdl.tree_nodes(spark, tm.model_path)
-    return mdl.split_gains(nodes, _feature_table(spark, tm), tm.best_iteration).select("feature", "gain", "gain_share")
+    return mdl.split_gains(nodes, _feature_table(spark, tm), tm.best_iteration).orderBy("position").select("feature", "gain", "gain_share")
 
 
 def _top(importance: DataFrame, k: int) -> DataFrame:
@@ -284,27 +304,27 @@ def _top(importance: DataFrame, k: int) -> DataFrame:
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "feature", "importance")
 
 
-def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_features(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> DataFrame:
     """The most important features by split count (20 by default)."""
-    return _top(feature_importance(spark, data_dir), DEFAULT_CONFIG.top_k)
+    return _top(feature_importance(spark, data_dir, config, fmt), config.top_k)
 
 
-def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_calibration(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> DataFrame:
     """Held-out persons in equal-width score bins: mean score against observed positive rate.
 
     The model is trained with class weights, so its probabilities are not
     meant to equal purchase rates; this report shows by how much they differ.
     """
-    tm = trained_model(spark, data_dir)
+    tm = trained_model(spark, data_dir, config, fmt)
     test = tm.frame(spark).where(F.col("split") == "test")
-    return met.calibration_bins(_scores(spark, tm, test, [PERSON, "label"]), DEFAULT_CONFIG.calibration_bins)
+    return met.calibration_bins(_scores(spark, tm, test, [PERSON, "label"]), config.calibration_bins)
 
 
-def cumulative_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+def cumulative_gains(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> DataFrame:
     """Held-out persons in score deciles: buyers captured and lift when targeting from the top."""
-    tm = trained_model(spark, data_dir)
+    tm = trained_model(spark, data_dir, config, fmt)
     test = tm.frame(spark).where(F.col("split") == "test")
-    return met.gains_table(_scores(spark, tm, test, [PERSON, "label"]), DEFAULT_CONFIG.gain_groups)
+    return met.gains_table(_scores(spark, tm, test, [PERSON, "label"]), config.gain_groups)
 
 
 def _evaluation(spark: SparkSession, tm: TrainedModel, scored_test: DataFrame) -> DataFrame:
@@ -313,40 +333,38 @@ def _evaluation(spark: SparkSession, tm: TrainedModel, scored_test: DataFrame) -
     return matrix.select("tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1", auc.alias("roc_auc"))
 
 
-def evaluate_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_propensity_model(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> DataFrame:
     """Confusion counts, accuracy, precision, recall, F1 and ROC AUC on held-out persons.
 
     Also writes the scored test rows, the precision-recall curve, the
     threshold sweep and the top features next to each other.
     """
-    cfg = DEFAULT_CONFIG
-    tm = trained_model(spark, data_dir, cfg)
+    tm = trained_model(spark, data_dir, config, fmt)
     out = output_dir(spark, "evaluation")
     test = tm.frame(spark).where(F.col("split") == "test")
     scored = write_table(_scores(spark, tm, test, [PERSON, "label"]), f"{out}/test_scores")
     met.pr_curve(scored).write.parquet(f"{out}/pr_curve")
-    met.threshold_sweep(scored, cfg.thresholds, cfg.default_threshold).write.parquet(f"{out}/threshold_sweep")
+    met.threshold_sweep(scored, config.thresholds, config.default_threshold).write.parquet(f"{out}/threshold_sweep")
     nodes = mdl.tree_nodes(spark, tm.model_path)
     importance = mdl.split_counts(nodes, _feature_table(spark, tm), tm.best_iteration).select("feature", "importance")
-    _top(importance, cfg.top_k).write.parquet(f"{out}/top_features")
+    _top(importance, config.top_k).write.parquet(f"{out}/top_features")
     return write_table(_evaluation(spark, tm, scored), f"{out}/metrics")
 
 
-def propensity_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole job for one category and horizon, every output written to one folder.
+def propensity_end_to_end(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> DataFrame:
+    """The whole job for one category and horizon, training included, every output written to one folder.
 
     Returns one summary row: persons, positives, rounds, chosen round and the
     held-out metrics.
     """
-    cfg = DEFAULT_CONFIG
-    tm = trained_model(spark, data_dir, cfg)
+    tm = train(open_run(spark, data_dir, config, fmt=fmt), spark)
     out = output_dir(spark, "end-to-end")
     frame = tm.frame(spark)
     all_scores = met.predict_class(_scores(spark, tm, frame, [PERSON, "label", "split"]))
     all_scores = write_table(all_scores, f"{out}/scores")
     test = all_scores.where(F.col("split") == "test")
     met.pr_curve(test).write.parquet(f"{out}/pr_curve")
-    met.threshold_sweep(test, cfg.thresholds, cfg.default_threshold).write.parquet(f"{out}/threshold_sweep")
+    met.threshold_sweep(test, config.thresholds, config.default_threshold).write.parquet(f"{out}/threshold_sweep")
     nodes = mdl.tree_nodes(spark, tm.model_path)
     importance = mdl.split_counts(nodes, _feature_table(spark, tm), tm.best_iteration).select("feature", "importance")
     importance.write.parquet(f"{out}/feature_importance")
@@ -362,3 +380,55 @@ def propensity_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         *[metrics.select(c).scalar().alias(c) for c in metrics.columns],
     )
     return write_table(summary, f"{out}/summary")
+
+
+def score_sources(
+    spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT_CONFIG, fmt: str = "parquet"
+) -> DataFrame:
+    """Every person's label, state, main history features and score, from a model trained on these tables.
+
+    The held-out metrics are written next to the scores.
+    """
+    run = open_run(spark, data_dir, config, fmt=fmt)
+    tm = train(run, spark)
+    out = output_dir(spark, "scored-sources")
+    scores = write_table(_scores(spark, tm, tm.frame(spark), [PERSON, "label", "split"]), f"{out}/scores")
+    _evaluation(spark, tm, scores.where(F.col("split") == "test")).write.parquet(f"{out}/metrics")
+    columns = ["label", "customer_state", "frequency", "monetary", "payment_value_sum", "review_count"]
+    return run.feature_table.select(PERSON, *columns).join(scores.select(PERSON, "score"), PERSON)
+
+
+#: Settings that ``propensity_by_setting`` runs side by side: target category and days ahead.
+SETTINGS = (("computers_accessories", 90), ("bath_and_linen", 30))
+
+
+def propensity_by_setting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job for several target categories and horizons, one summary row each."""
+    rows = []
+    for category, days in SETTINGS:
+        run = open_run(spark, data_dir, replace(DEFAULT_CONFIG, target_category=category, prediction_days=days))
+        tm = train(run, spark)
+        out = output_dir(spark, "setting")
+        features = write_table(run.feature_table, f"{out}/feature_table")
+        test = tm.frame(spark).where(F.col("split") == "test")
+        scored = write_table(_scores(spark, tm, test, [PERSON, "label"]), f"{out}/scores")
+        persons = features.agg(
+            F.count(F.lit(1)).alias("persons"),
+            F.sum("label").alias("buyers"),
+            F.sum("has_purchased_target_before").cast("bigint").alias("prior_buyers"),
+        )
+        auc = met.roc_auc(scored).select(F.col("rows").alias("test_rows"), F.col("positives").alias("test_buyers"), "roc_auc")
+        rows.append(
+            persons.join(F.broadcast(auc)).select(  # one row each
+                F.lit(category).alias("target_category"),
+                F.lit(days).cast("int").alias("prediction_days"),
+                "persons",
+                F.col("buyers").cast("bigint").alias("buyers"),
+                "prior_buyers",
+                "test_rows",
+                "test_buyers",
+                F.lit(tm.best_iteration).cast("int").alias("best_iteration"),
+                "roc_auc",
+            )
+        )
+    return reduce(DataFrame.unionByName, rows)

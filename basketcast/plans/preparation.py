@@ -36,13 +36,15 @@ def clean_purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     orders = read_table(spark, data_dir, "purchase_orders")
     out = output_dir(spark, "clean-orders")
-    prep.quarantined_orders(orders).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    raw = read_raw_table(spark, data_dir, "purchase_orders")
+    prep.quarantined_orders(raw).write.mode("errorifexists").parquet(f"{out}/quarantine")
     return write_table(prep.clean_orders(orders), f"{out}/valid_orders")
 
 
 def quarantined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders dropped for a missing, blank or invalid purchase time, with the reason."""
-    return prep.quarantined_orders(open_run(spark, data_dir).sources.purchase_orders)
+    orders = read_table(spark, data_dir, "purchase_orders")
+    return prep.quarantined_orders(orders).select("order_id", "customer_id", "order_purchase_timestamp", "reason")
 
 
 def order_period_counts(spark: SparkSession, data_dir: str) -> DataFrame:

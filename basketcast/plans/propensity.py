@@ -19,6 +19,7 @@ from basketcast.functions.times import days_before
 from basketcast.operators import features as feat
 from basketcast.operators import labels as lab
 from basketcast.operators import prepare as prep
+from basketcast.operators.joins import broadcast_if_small
 from basketcast.sources.tables import Sources
 
 PERSON = feat.PERSON
@@ -101,13 +102,16 @@ class PropensityRun:
         )
 
     @cached_property
-    def order_rollup(self) -> DataFrame:
-        """Per order: spend on all lines, on target lines, and a target flag.
+    def target_spend(self) -> DataFrame:
+        """Per order with a target-category line: spend on such lines and a flag.
 
-        Shared by the label and the history features, so order lines are
-        joined to products and aggregated once.
+        The target's products are picked first, so only their lines are
+        shuffled; they are broadcast when a count shows that they are few.
         """
-        return feat.order_line_rollup(self.enriched_items, self.config.target_category)
+        s = self.sources
+        cats = prep.product_categories(s.products, s.category_translation)
+        target = cats.where(F.col("category_english") == F.lit(self.config.target_category)).select("product_id")
+        return feat.target_spend(s.order_items.join(broadcast_if_small(target), "product_id", "left_semi"))
 
     @cached_property
     def target_lines(self) -> DataFrame:
@@ -117,8 +121,7 @@ class PropensityRun:
     def buyers(self) -> DataFrame:
         """Distinct persons with a window order holding a target line."""
         window = self.person_orders.where(F.col("purchase_ts") >= self.bounds.window_start)
-        targets = self.order_rollup.where(F.col("has_target") == 1).select("order_id")
-        return window.join(targets, "order_id", "left_semi").select(PERSON).distinct()
+        return window.join(self.target_spend, "order_id", "left_semi").select(PERSON).distinct()
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -148,8 +151,12 @@ class PropensityRun:
         return None if r is None else feat.history_facts(r, self.history_orders)
 
     @cached_property
-    def rfm_block(self) -> DataFrame:
-        return feat.rfm_and_category_block(self.history_orders, self.order_rollup, self.bounds)
+    def spend_block(self) -> DataFrame:
+        return feat.spend_block(self.history_orders, feat.order_spend(self.sources.order_items), self.bounds)
+
+    @cached_property
+    def target_block(self) -> DataFrame:
+        return feat.target_block(self.history_orders, self.target_spend, self.bounds)
 
     @cached_property
     def payment_block(self) -> DataFrame | None:
@@ -171,15 +178,20 @@ class PropensityRun:
     # -- feature table ----------------------------------------------------
     @cached_property
     def feature_table(self) -> DataFrame:
+        return self.feature_rows()
+
+    def feature_rows(self, *more: Column) -> DataFrame:
         """One row per person: key, label, state and the history features.
 
+        ``more`` may use the features as they are before defaults are filled in.
+
         Payment and review columns are absent when those tables are not
         supplied.  Every block is keyed by person, so the joins are
         co-partitioned with the spine.
         """
         cfg = self.config
-        rfm = self.rfm_block.drop("monetary_exact")
-        table = self.labels.join(rfm, PERSON, "left")
+        spend = self.spend_block.drop("monetary_exact")
+        table = self.labels.join(spend, PERSON, "left").join(self.target_block, PERSON, "left")
         cols = [
             F.col(PERSON),
             F.col("label"),
@@ -210,7 +222,7 @@ class PropensityRun:
                 F.coalesce("review_score_min", fill).alias("review_score_min"),
                 F.coalesce("review_count", F.lit(0)).cast("bigint").alias("review_count"),
             ]
-        return table.select(*cols)
+        return table.select(*cols, *more)
 
     @property
     def feature_names(self) -> tuple[str, ...]:

@@ -23,12 +23,18 @@ def table_schema(name: str) -> str:
     return ", ".join(f"{c} {t}" for c, t in TABLE_SCHEMAS[name])
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of table ``name`` in ``data_dir`` (``name.parquet`` or its parts)."""
-    reader = spark.readStream.schema(table_schema(name)).option("pathGlobFilter", f"{name}*.parquet")
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None, whole_rows: bool = False
+) -> DataFrame:
+    """Stream table ``name`` in ``data_dir``: one file, several (``name*.parquet``) or folders of part files.
+
+    ``whole_rows`` keeps every column that the table has when the stream starts.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema if whole_rows else table_schema(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(path)
 
 
 def ingest_orders(stream: DataFrame, out_dir: str) -> tuple[str, str]:
@@ -55,9 +61,13 @@ def ingest_orders(stream: DataFrame, out_dir: str) -> tuple[str, str]:
     return valid_path, bad_path
 
 
-def streaming_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid orders appended once each from purchase_orders read as a stream."""
-    valid_path, _ = ingest_orders(stream_table(spark, data_dir, "purchase_orders"), output_dir(spark, "order-stream"))
+def streaming_order_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid orders appended once each from purchase_orders read as a stream.
+
+    A job started again with the ``out_dir`` of an earlier one goes on where that stopped.
+    """
+    stream = stream_table(spark, data_dir, "purchase_orders", whole_rows=True)
+    valid_path, _ = ingest_orders(stream, out_dir or output_dir(spark, "order-stream"))
     return spark.read.parquet(valid_path)
 
 
@@ -104,7 +114,8 @@ def current_daily_counts(spark: SparkSession, log_path: str) -> DataFrame:
     )
 
 
-def streaming_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid orders per purchase day and status, counted from an order stream."""
-    log = run_daily_counts(stream_table(spark, data_dir, "purchase_orders"), output_dir(spark, "daily-orders"))
+def streaming_daily_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid orders per purchase day and status, counted from an order stream; ``out_dir`` resumes a job."""
+    stream = stream_table(spark, data_dir, "purchase_orders")
+    log = run_daily_counts(stream, out_dir or output_dir(spark, "daily-orders"))
     return current_daily_counts(spark, log)

@@ -44,7 +44,6 @@ from basketcast.streaming.orders import stream_table
 
 PERSON = "customer_unique_id"
 LATEST = "latest_ts TIMESTAMP_NTZ, batch_id BIGINT"
-TARGET_ORDERS = "order_id STRING, customer_id STRING, purchase_ts TIMESTAMP_NTZ"
 CHANGES = f"{PERSON} STRING, label INT, last_target_ts TIMESTAMP_NTZ, batch_id BIGINT"
 
 
@@ -145,8 +144,7 @@ def run_label_refresh(
         .select("product_id")
     )
     id_map = prep.identity_map(customers)
-    for path, schema in ((f"{out_dir}/label_changes", CHANGES), (f"{out_dir}/latest_purchase", LATEST),
-                         (f"{out_dir}/target_orders", TARGET_ORDERS)):
+    for path, schema in ((f"{out_dir}/label_changes", CHANGES), (f"{out_dir}/latest_purchase", LATEST)):
         spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
     def keep_latest(batch: DataFrame, batch_id: int) -> None:
@@ -164,13 +162,9 @@ def run_label_refresh(
     latest_q.awaitTermination()
 
     def keep_targets(batch: DataFrame, batch_id: int) -> None:
-        # Used twice (kept, then merged into the labels): keep it rather than rerun the join.
-        batch.persist()
-        batch.write.mode("append").parquet(f"{out_dir}/target_orders")
         refresh_labels(
             spark, out_dir, id_map, config.prediction_days, _next_change_id(spark, out_dir), new_targets=batch
         )
-        batch.unpersist()
 
     match_q = (
         target_orders_stream(orders, items, target_products)
@@ -190,9 +184,9 @@ def _next_change_id(spark: SparkSession, out_dir: str) -> int:
     return 0 if last is None else int(last) + 1
 
 
-def streaming_label_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Person labels kept current from streamed orders and order lines."""
-    out = output_dir(spark, "label-stream")
+def streaming_label_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Person labels kept current from streamed orders and order lines; ``out_dir`` resumes a job."""
+    out = out_dir or output_dir(spark, "label-stream")
     customers = read_table(spark, data_dir, "customers")
     run_label_refresh(
         spark,
@@ -256,9 +250,12 @@ def refreshed_feature_table(
     return PropensityRun(sources, config).feature_table
 
 
-def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land orders, lines, payments and reviews from streams and refresh the feature table."""
-    out = output_dir(spark, "feature-stream")
+def incremental_feature_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land orders, lines, payments and reviews from streams and refresh the feature table.
+
+    ``out_dir`` resumes a job; each refresh writes a feature table of its own.
+    """
+    out = out_dir or output_dir(spark, "feature-stream")
     landed = land_fact_streams({n: stream_table(spark, data_dir, n) for n in STREAMED_FACTS}, out)
     table = refreshed_feature_table(
         spark,
@@ -267,4 +264,4 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame
         read_table(spark, data_dir, "products"),
         read_table(spark, data_dir, "category_translation"),
     )
-    return write_table(table, f"{out}/feature_table")
+    return write_table(table, f"{output_dir(spark, 'refreshed-features')}/feature_table")

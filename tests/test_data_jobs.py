@@ -40,6 +40,8 @@ JOBS = {
     "order_frequency": history.order_frequency,
     "monetary_value": history.monetary_value,
     "rfm_features": history.rfm_features,
+    "rfm_ranks": history.rfm_ranks,
+    "purchase_time_features": history.purchase_time_features,
     "category_history": history.category_history,
     "prior_purchase_flag": history.prior_purchase_flag,
     "category_spend_history": history.category_spend_history,
@@ -59,3 +61,8 @@ def test_job_matches_sql_on_clean_tables(spark, small_dir, name):
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql_on_odd_tables(spark, odd_dir, name):
     assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, reference_sql(name))
+
+
+def test_spend_reads_no_products(spark, small_dir):
+    plan = history.monetary_value(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "price" in plan and "product_category_name" not in plan

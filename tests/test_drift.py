@@ -41,8 +41,10 @@ def _default_mask(df, name):
         return df["label"] == 0
     if name in feat.PAYMENT_COLUMNS:
         return df["payment_types_count"] == 0
-    if name in feat.REVIEW_COLUMNS:
+    if name == "review_count":
         return df["review_count"] == 0
+    if name in feat.REVIEW_COLUMNS:
+        return ~df["customer_unique_id"].isin(df.attrs["scored"])
     if name.startswith("target_") or name == "has_purchased_target_before":
         return df["target_purchase_count"] == 0
     return df["frequency"] == 0
@@ -61,8 +63,14 @@ def _brute_profile(df, names):
 def test_drift_report_matches_brute_force(spark, small_dir):
     run = open_run(spark, small_dir)
     names = ["label", *run.feature_names]
-    cur = _brute_profile(run.feature_table.toPandas(), names)
-    ear = _brute_profile(run.earlier().feature_table.toPandas(), names)
+
+    def profile(one):
+        df = one.feature_table.toPandas()
+        reviews = one.history_reviews.toPandas()
+        df.attrs["scored"] = set(reviews[reviews["review_score"].notna()]["customer_unique_id"])
+        return _brute_profile(df, names)
+
+    cur, ear = profile(run), profile(run.earlier())
     rows = {r.feature: r for r in history.feature_drift_report(spark, small_dir).collect()}
     assert set(rows) == set(cur) | set(ear)
     for name, r in rows.items():

@@ -120,9 +120,9 @@ def test_one_hot_keeps_every_level_and_null_is_all_zero(spark):
     from basketcast.operators.encoding import one_hot_long, state_levels
 
     run = PropensityRun(_sources(spark), CONFIG)
-    levels = state_levels(run.person_states, 100)
+    levels = state_levels(run.person_states)
     assert levels == ["MG", "RJ", "SP"]
-    rows = one_hot_long(run.person_states, levels).collect()
+    rows = one_hot_long(run.person_states).collect()
     ones = {r.customer_unique_id: r.level for r in rows if r.indicator == 1}
     assert ones == {"A": "SP", "B": "MG", "C": "SP", "E": "RJ"}
     assert len(rows) == 5 * 3
@@ -154,3 +154,12 @@ def test_next_window_features_use_all_history(spark):
             "target_purchase_count", "target_purchase_amount", "target_recency"]
     got = {r[0]: tuple(r[1:]) for r in table.select(*cols).collect()}
     assert got == AHEAD
+
+
+def test_one_hot_keeps_thousands_of_levels(spark):
+    from basketcast.operators.encoding import one_hot_long
+
+    states = spark.range(6000).selectExpr("concat('p', id) AS customer_unique_id", "concat('s', id) AS customer_state")
+    rows = one_hot_long(states).where("customer_unique_id IN ('p0', 'p5999')").collect()
+    assert len(rows) == 12_000
+    assert {(r.customer_unique_id, r.level) for r in rows if r.indicator} == {("p0", "s0"), ("p5999", "s5999")}

@@ -190,3 +190,19 @@ def test_top_scored_equals_sorting_everything(spark, k):
     got = [(r.rank, r.person, r.score) for r in met.top_scored(df, k, "person").orderBy("rank").collect()]
     want = sorted(rows, key=lambda r: (-r[1], r[0]))[:k]
     assert got == [(i + 1, p, s) for i, (p, s) in enumerate(want)]
+
+
+def test_scores_are_computed_once(spark):
+    """Counting the rows that pass through a function shows how often the input is evaluated."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([(i % 2, i / 100) for i in range(100)], "label INT, score DOUBLE")
+    for job in (met.roc_auc, met.pr_curve, met.gains_table):
+        before = seen.value
+        job(rows.mapInArrow(counted, rows.schema)).collect()
+        assert seen.value - before == 100

@@ -12,6 +12,8 @@ from basketcast.config import JobConfig
 from basketcast.operators import metrics as met
 from basketcast.operators import model as mdl
 from basketcast.operators.sampling import SplitError, split_quotas, stratified_split
+from basketcast.plans import modelling
+from basketcast.plans.common import open_run
 
 
 def test_split_quotas_largest_remainder():
@@ -117,3 +119,32 @@ def test_one_class_data_is_an_error(spark):
     df = spark.createDataFrame([(f"k{i}", 0) for i in range(10)], "key STRING, label INT")
     with pytest.raises(SplitError):
         stratified_split(df, "key", "label", 0.2, 42)
+
+
+def test_trees_depend_on_the_rows_alone(spark, tmp_path_factory, monkeypatch):
+    monkeypatch.setattr(mdl, "ROWS_PER_PARTITION", 500)
+    rng = random.Random(12)
+    rows = [(f"k{i}", int(rng.random() < 0.3), rng.random(), rng.random()) for i in range(3000)]
+    df = spark.createDataFrame(rows, "key STRING, label INT, x0 DOUBLE, x1 DOUBLE")
+    found = []
+    for parts in (2, 7):
+        path = str(tmp_path_factory.mktemp("model") / "gbt")
+        mdl.fit_boosted_trees(df.repartition(parts), 2, JobConfig(max_rounds=3), 2.0).write().save(path)
+        found.append(sorted(map(tuple, mdl.tree_nodes(spark, path).select("tree", "node", "left", "feature", "threshold").collect()), key=repr))
+    assert found[0] == found[1]
+
+
+def test_whole_job_for_another_category_and_horizon(spark, small_dir):
+    """A short training on a second setting: counts, order of features and scored persons."""
+    cfg = JobConfig(target_category="pet_supplies", prediction_days=100, max_rounds=3)
+    run = open_run(spark, small_dir, cfg)
+    buyers = run.buyers.count()
+    row = modelling.propensity_end_to_end(spark, small_dir, cfg).first()
+    assert (row.persons, row.positives) == (run.person_states.count(), buyers)
+    names = [r.feature for r in modelling.feature_importance(spark, small_dir, cfg).collect()]
+    wanted = modelling.model_matrix(spark, small_dir).orderBy("position").collect()
+    assert names == [r.feature for r in wanted]
+    scored = {r[0] for r in modelling.score_next_window(spark, small_dir, cfg).select("customer_unique_id").collect()}
+    ordered = run.person_orders.select("customer_unique_id").distinct()
+    assert scored == {r[0] for r in ordered.collect()}
+    assert len(scored) < row.persons

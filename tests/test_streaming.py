@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from oracle import assert_matches_sql, reference_sql
 
 from basketcast.plans import labelling
-from basketcast.sources.tables import read_table
+from basketcast.sources.tables import read_raw_table, read_table
 from basketcast.streaming import orders as so
 from basketcast.streaming import refresh as sr
 
@@ -121,3 +121,19 @@ def test_feature_refresh_ends_in_batch_feature_table(spark, small_dir):
 
     want = open_run(spark, small_dir).feature_table
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir):
+    src = _fresh("folders-")
+    for name in ("customers", "products", "category_translation", *sr.STREAMED_FACTS):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{src}/{name}.parquet")
+    out = _fresh("resumed-")
+    for _ in range(2):  # the second job finds nothing new
+        assert_matches_sql(so.streaming_order_ingest(spark, src, out), small_dir, reference_sql("clean_purchase_orders"))
+    bad = spark.read.parquet(f"{out}/quarantine")
+    assert set(bad.columns) == {*read_raw_table(spark, small_dir, "purchase_orders").columns, "reason"}
+    assert_matches_sql(so.streaming_daily_orders(spark, src), small_dir, (STREAM_SQL / "streaming_daily_orders.sql").read_text())
+    want = sorted(map(tuple, labelling.purchase_label(spark, small_dir).collect()))
+    assert sum(label for _, label in want) > 0
+    assert sorted(map(tuple, sr.streaming_label_refresh(spark, src).collect())) == want
+    assert sr.incremental_feature_refresh(spark, src).where("frequency > 0").count() > 0
