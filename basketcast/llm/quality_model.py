@@ -85,11 +85,12 @@ def _logistic(x: np.ndarray | float) -> np.ndarray | float:
 def fit(texts: pa.Array, labels: np.ndarray) -> QualityModel:
     """Train one document at a time; each feature counts with its share of its kind in the text."""
     shares = []
-    kinds = _features(texts)
-    for i in range(len(labels)):
-        own = [buckets[bounds[i] : bounds[i + 1]] for buckets, bounds in kinds]
-        used = [np.unique(x, return_counts=True) for x in own]
-        shares.append((np.concatenate([u for u, _ in used] + [[BUCKETS]]).astype(np.int64), np.concatenate([c / len(x) for (_, c), x in zip(used, own) if len(x)] + [[1.0]])))
+    for part in slices(texts):
+        kinds = _features(part)
+        for i in range(len(part)):
+            own = [buckets[bounds[i] : bounds[i + 1]] for buckets, bounds in kinds]
+            used = [np.unique(x, return_counts=True) for x in own]
+            shares.append((np.concatenate([u for u, _ in used] + [[BUCKETS]]).astype(np.int64), np.concatenate([c / len(x) for (_, c), x in zip(used, own) if len(x)] + [[1.0]])))
     lead, squares = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
 
     def weights(at: np.ndarray | slice) -> np.ndarray:

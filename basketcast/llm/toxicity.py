@@ -48,10 +48,16 @@ class ToxicityModel(NamedTuple):
 
 
 def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    words = find_words(texts)
-    whole, stem = hash_words(words, STEM_BYTES)
+    """Each word's whole and stem bucket, and the texts' bounds in them; read in parts to save memory."""
     half = np.uint64(BUCKETS // 2)
-    return (whole % half).astype(np.int32), (stem % half + half).astype(np.int32), words.bounds
+    whole, stem, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for part in slices(texts):
+        words = find_words(part)
+        full, start = hash_words(words, STEM_BYTES)
+        whole.append((full % half).astype(np.int32))
+        stem.append((start % half + half).astype(np.int32))
+        sizes.append(np.diff(words.bounds))
+    return np.concatenate(whole), np.concatenate(stem), np.cumsum(np.concatenate(sizes))
 
 
 def _responses(taps: np.ndarray, whole: np.ndarray, stem: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
