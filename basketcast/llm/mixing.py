@@ -6,6 +6,10 @@ siblings, and only what they can't take either goes to the branches above. Every
 leaf then gives whole epochs of its documents and the first tokens of one more,
 in an order drawn anew by a seeded hash for each epoch.
 
+Without a budget, every document is drawn once, and only leaves with less than
+their share of the result are repeated. A leaf far over its weight stays as large
+as it is, so the others come as near to their shares as their epochs allow.
+
 The driver sees one row for each branch that the tree names and one for all
 others beside it. Where the last epoch ends is found from sums over ranges of
 the hash, so no leaf's documents are gathered in one task, and no text moves.
@@ -17,7 +21,6 @@ empty table gives an empty result; further columns are kept.
 
 from __future__ import annotations
 
-import math
 from typing import NamedTuple
 
 import numpy as np
@@ -98,6 +101,28 @@ def deal_out(tree: dict[str, Branch], budget: float, most: dict[tuple[str, ...],
     return out
 
 
+def fill_up(shares: dict[tuple[str, ...], float], held: dict[tuple[str, ...], int], epochs: int) -> dict[tuple[str, ...], float]:
+    """Tokens for each leaf without a budget: all that it holds, and more where that is below its share of the result.
+
+    A leaf gets more until it has its share or reaches ``epochs``. Shares of empty leaves are spread over all others.
+    """
+    whole = sum(shares[leaf] for leaf, n in held.items() if n) or 1
+
+    def given(total: float) -> dict[tuple[str, ...], float]:
+        return {leaf: float(min(max(n, total * shares[leaf] / whole), n * epochs)) for leaf, n in held.items()}
+
+    # The smallest total that the leaves' tokens add up to: below it, they add up to more.
+    low = float(sum(held.values()))
+    high = low * epochs
+    for _ in range(64):
+        middle = (low + high) / 2
+        if sum(given(middle).values()) > middle * (1 + 1e-12):
+            low = middle
+        else:
+            high = middle
+    return given(low)
+
+
 def _leaf(tree: dict[str, Branch], levels: list[Column]) -> Column:
     """The path of a row's leaf, names that the tree doesn't have taken as ``other``."""
     names: list[set[str]] = [set() for _ in levels]
@@ -120,8 +145,8 @@ def mix(docs: DataFrame, tree: dict[str, Branch], levels: list[Column], tokens:
     """The documents drawn for the budget, once for each epoch that draws them.
 
     ``levels`` gives each row's names from the top of the tree down; every leaf
-    lies as deep. Without a budget, it is the smallest for which every leaf gives
-    all its documents at least once, as far as ``epochs`` for each leaf allow.
+    lies as deep. No leaf gives more than ``epochs``. Without a budget, every leaf
+    gives all its documents at least once, and more only up to its share.
     Adds ``epoch`` (from 0) and keeps all columns.
     """
     spark = docs.sparkSession
@@ -134,10 +159,10 @@ def mix(docs: DataFrame, tree: dict[str, Branch], levels: list[Column], tokens:
     if missing := set(found) - set(held):
         raise ValueError(f"the tree has no branch for {missing}; add '{OTHER}' where names may be missing")
     tree = weighed(tree, held)
-    shares = leaves(tree)
     if budget is None:
-        budget = math.ceil(max([n / shares[leaf] for leaf, n in held.items() if n and shares[leaf]], default=0))
-    dealt = deal_out(tree, budget, {leaf: float(n * epochs) for leaf, n in held.items()})
+        dealt = fill_up(leaves(tree), held, epochs)
+    else:
+        dealt = deal_out(tree, budget, {leaf: float(n * epochs) for leaf, n in held.items()})
     # Documents without tokens cost nothing and are drawn once.
     rows = [(list(leaf), *(divmod(round(dealt[leaf]), n) if n else (1, 0))) for leaf, n in held.items()]
     plan = F.broadcast(spark.createDataFrame(rows, "leaf array<string>, whole int, rest long"))

@@ -59,5 +59,26 @@ def test_every_document_stays_without_a_budget(docs):
     assert out.where("epoch > 1").count() == 0
 
 
+def test_a_leaf_far_over_its_weight_is_not_repeated_without_a_budget(spark):
+    sizes = {"web": 5000, "books": 4000, "news": 1000}
+    rows = [(f"{name}{i}", "t" * 10, name) for name, size in sizes.items() for i in range(size // 10)]
+    tree = {"web": Branch(1), "books": Branch(9), "news": Branch(10), OTHER: Branch(5)}
+    out = mixing.mix(spark.createDataFrame(rows, "doc_id string, text string, domain string"), tree, [F.col("domain")], F.length("text"))
+    drawn = {r["domain"]: r["n"] for r in out.groupBy("domain").agg(F.sum(F.length("text")).alias("n")).collect()}
+    # News reach two epochs; books have 9 of 20 parts of the whole.
+    assert drawn["web"] == 5000
+    assert drawn["news"] == 2000
+    assert drawn["books"] / sum(drawn.values()) == pytest.approx(9 / 20, abs=0.001)
+
+
+def test_shares_are_reached_without_a_budget_where_epochs_allow():
+    held = {("a",): 400, ("b",): 600, ("c",): 0}
+    assert mixing.fill_up({("a",): 0.45, ("b",): 0.45, ("c",): 0.1}, held, 2) == pytest.approx({("a",): 600, ("b",): 600, ("c",): 0})
+    assert mixing.fill_up({("a",): 0.4, ("b",): 0.6, ("c",): 0}, held, 2) == pytest.approx({("a",): 400, ("b",): 600, ("c",): 0})
+    held = {("a",): 5000, ("b",): 4000, ("c",): 1000}
+    dealt = mixing.fill_up({("a",): 0.05, ("b",): 0.475, ("c",): 0.475}, held, 2)
+    assert dealt == pytest.approx({("a",): 5000, ("b",): 0.475 * 7000 / 0.525, ("c",): 2000})
+
+
 def test_empty_table(docs):
     assert mixing.mix(docs.limit(0), TREE, [F.col("domain"), F.lit("en")], F.length("text")).collect() == []
