@@ -5,7 +5,8 @@ numbers. Beside them, every long run of letters and digits is a candidate: a
 window slides over it, and the Shannon entropy of its characters follows from
 the counts of the one that goes out and the one that comes in. A run is a secret
 if a window's entropy reaches the bound of its character class. Runs that an
-allow-list knows are passed over; the list never touches the known shapes.
+allow-list knows are passed over; the list never touches the known shapes. Where
+a known shape covers part of a run, what is left on either side is a run too.
 
 Everything is built from DataFrame functions. A text without a candidate costs
 a few pattern searches and nothing more.
@@ -59,6 +60,18 @@ def _places(text: Column, pattern: str, found: Column) -> Column:
     return F.when(F.size(found) > 0, walked).otherwise(none)
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with blanks in the place of the spans, which are ordered by their starts."""
+
+    def step(state: Column, x: Column) -> Column:
+        start, end = F.greatest(x["start"], state["at"]), F.greatest(x["end"], state["at"])
+        gap = F.substring(text, state["at"] + 1, start - state["at"])
+        return F.struct(end.alias("at"), F.concat(state["out"], gap, F.repeat(F.lit(" "), end - start)).alias("out"))
+
+    blanked = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, blanked).otherwise(text)
+
+
 def _count(window: Column, char: Column) -> Column:
     return F.length(window) - F.length(F.replace(window, char, F.lit("")))
 
@@ -102,27 +115,27 @@ def find_secrets(docs: DataFrame, into: str = "secrets", allowed: Sequence[str]
     """Add an array of (start, end, kind), by start and then in the order of the kinds.
 
     Places are counted in code points, the end excluded. Kinds are those of
-    SHAPES and then ``random``, which is left out where it touches a known shape.
+    SHAPES and then ``random``, which never overlaps a known shape.
     """
     text = F.coalesce("text", F.lit(""))
-    patterns = {**SHAPES, RANDOM: CANDIDATE}
-    matched = F.struct(*[F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias(k) for k, p in patterns.items()])
-    places = F.struct(*[_places(text, p, F.col(f"{into}.{k}")).alias(k) for k, p in patterns.items()])
+    kinds = [*SHAPES, RANDOM]
+    matched = F.struct(*[F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias(k) for k, p in SHAPES.items()])
+    places = F.struct(*[_places(text, p, F.col(f"{into}.{k}")).alias(k) for k, p in SHAPES.items()])
 
     def marked(kind: str, found: Column) -> Column:
-        return F.transform(found, lambda x: F.struct(x["start"].alias("start"), F.lit(list(patterns).index(kind)).alias("order"), x["end"].alias("end"), F.lit(kind).alias("kind")))
+        return F.transform(found, lambda x: F.struct(x["start"].alias("start"), F.lit(kinds.index(kind)).alias("order"), x["end"].alias("end"), F.lit(kind).alias("kind")))
 
     long_enough = F.filter(F.col(f"{into}.assign"), lambda x: F.length(F.regexp_extract(x["m"], SHAPES["assign"], 1)) >= SHORTEST_VALUE)
-    known = F.concat(marked("assign", long_enough), marked("access", F.col(f"{into}.access")), marked("hex", F.col(f"{into}.hex")))
-    random = F.filter(
-        F.col(f"{into}.{RANDOM}"),
-        lambda x: ~F.exists(F.col(f"{into}.known"), lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"])) & _is_random(x["m"], allowed),
-    )
+    known = F.array_sort(F.concat(marked("assign", long_enough), marked("access", F.col(f"{into}.access")), marked("hex", F.col(f"{into}.hex"))))
+    left, runs = F.col(f"{into}.left"), F.col(f"{into}.runs")
+    random = F.filter(_places(left, CANDIDATE, runs), lambda x: _is_random(x["m"], allowed))
     both = F.array_sort(F.concat(F.col(f"{into}.known"), marked(RANDOM, random)))
     return (
         docs.withColumn(into, matched)
         .withColumn(into, places)
-        .withColumn(into, F.struct(known.alias("known"), F.col(f"{into}.{RANDOM}").alias(RANDOM)))
+        .withColumn(into, F.struct(known.alias("known")))
+        .withColumn(into, F.struct(F.col(f"{into}.known").alias("known"), _blanked(text, F.col(f"{into}.known")).alias("left")))
+        .withColumn(into, F.struct(F.col(f"{into}.known").alias("known"), left.alias("left"), F.regexp_extract_all(left, F.lit(CANDIDATE), F.lit(0)).alias("runs")))
         .withColumn(into, F.transform(both, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))))
     )
 
