@@ -12,8 +12,9 @@ Everything is built from DataFrame functions. A text without a candidate costs
 a few pattern searches and nothing more.
 
 Edge cases: a null text has no secrets, and hiding leaves it null; overlapping
-finds are hidden as one; a run of over 400 characters is looked at in parts, so
-that long encoded files cost no more than their length; columns other than
+finds are hidden as one; a run of over 400 characters is looked at in parts that
+share a window less one character, so that long encoded files cost no more than
+their length, and is a secret as a whole if a part is; columns other than
 ``text`` are kept and may have any names but that of the added one.
 """
 
@@ -33,7 +34,9 @@ SHAPES = {
 SHORTEST_VALUE = 8
 RANDOM = "random"
 WINDOW = 20
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,400}"
+CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+#: Parts of a run, as the group: up to 400 characters, each 381 after the one before, so that every window lies in one.
+PART = r"(?=(.{20,400})).{1,381}"
 #: Character classes from narrow to wide, and the bits per character that make a window of one a secret.
 CLASSES = {r"^[0-9a-fA-F]+$": 3.2, r"[0-9]": 3.8, r"[a-z].*[A-Z]|[A-Z].*[a-z]": 4.0}
 #: Numbers, words joined by marks, ids in the usual five groups, runs of one alphabet's order, placeholders.
@@ -128,7 +131,7 @@ def find_secrets(docs: DataFrame, into: str = "secrets", allowed: Sequence[str]
     long_enough = F.filter(F.col(f"{into}.assign"), lambda x: F.length(F.regexp_extract(x["m"], SHAPES["assign"], 1)) >= SHORTEST_VALUE)
     known = F.array_sort(F.concat(marked("assign", long_enough), marked("access", F.col(f"{into}.access")), marked("hex", F.col(f"{into}.hex"))))
     left, runs = F.col(f"{into}.left"), F.col(f"{into}.runs")
-    random = F.filter(_places(left, CANDIDATE, runs), lambda x: _is_random(x["m"], allowed))
+    random = F.filter(_places(left, CANDIDATE, runs), lambda x: F.exists(F.regexp_extract_all(x["m"], F.lit(PART), F.lit(1)), lambda part: _is_random(part, allowed)))
     both = F.array_sort(F.concat(F.col(f"{into}.known"), marked(RANDOM, random)))
     return (
         docs.withColumn(into, matched)
