@@ -28,7 +28,7 @@ SAMPLE = 8_000
 GRAMS = (5, 4, 3, 2, 1)
 SEED = 57
 UNDETERMINED = "und"
-#: Log frequency of what a language never showed, below that of a single sighting.
+#: Log frequency of what a language never showed, below that of a single sighting in the one with most text.
 UNSEEN_PENALTY = 2.0
 _TURN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -173,17 +173,22 @@ def _frequencies(parts: list[tuple[np.ndarray, np.ndarray]], width: int) -> Freq
     counts = np.stack([np.bincount(at, np.concatenate([c[:, k] for _, c in parts]), len(keys)) for k in range(width)], axis=1)
     often = counts.sum(axis=1) > 1  # a single sighting says too little to keep
     total = np.maximum(counts.sum(axis=0), 1)
-    logs = np.where(counts > 0, np.log(np.maximum(counts, 1) / total), -np.log(total) - UNSEEN_PENALTY)
+    logs = np.where(counts > 0, np.log(np.maximum(counts, 1) / total), -np.log(total.max(initial=1)) - UNSEEN_PENALTY)
     return Frequencies(keys[often], logs[often].astype(np.float32))
 
 
 def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Fit on at most ``sample`` documents that have a language, drawn by a seeded hash of the id.
+    """Fit on at most ``sample`` documents that have a language, as many of each as of any other where there are enough.
 
-    Only the drawn ids are broadcast, so no text is shuffled.
+    The seeded hash of an id, as a part of its range, times the number of its
+    language's documents is about the place that it has among them. The first
+    places of all languages are drawn, so a rare language is learned too. Only
+    the drawn ids are broadcast, so no text is shuffled.
     """
     known = docs.where("lang IS NOT NULL AND doc_id IS NOT NULL")
-    ids = known.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(SEED)), "doc_id").limit(sample).distinct()
+    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(SEED)), 1) * F.col("size").cast("double")
+    ids = known.select("doc_id", "lang").join(F.broadcast(sizes), "lang").orderBy(place, "doc_id").select("doc_id").limit(sample).distinct()
     rows = known.select("doc_id", "text", "lang").join(F.broadcast(ids), "doc_id").toArrow()
     return fit(rows["text"].combine_chunks(), rows["lang"].to_pylist())
 

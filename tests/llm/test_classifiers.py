@@ -85,3 +85,20 @@ def test_language_of_held_out_texts_and_unseen_words(spark, tables):
     unseen = spark.createDataFrame([("vögeln steinernen langsamer",), ("pajarillos piedrecitas despacito",)], "text string")
     assert [r["language"]["lang_pred"] for r in language.identify(unseen, model).collect()] == ["de", "es"]
     assert language.identify(docs.limit(0), language.train(docs.limit(0))).collect() == []
+
+
+def test_a_rare_language_is_learned_and_takes_no_texts_from_others(spark):
+    rng = random.Random(5)
+    # Made-up words, so that a small sample of a language leaves many of them unknown.
+    words = {lang: ["".join(rng.choice(letters) for _ in range(rng.randint(2, 8))) for _ in range(n)] for lang, letters, n in [("aa", "abcdefghijklmno", 3000), ("bb", "ghijklmnopqrstu", 3000), ("cc", "abcdmnopuvwxyz", 300)]}
+
+    def texts(**sizes):
+        langs = [lang for lang, n in sizes.items() for _ in range(n)]
+        return spark.createDataFrame([(i, " ".join(rng.choices(words[lang], k=60)), lang) for i, lang in enumerate(langs)], "doc_id long, text string, lang string")
+
+    docs, held_out = texts(aa=3000, bb=3000, cc=6), texts(aa=100, bb=100, cc=100)
+    for sample in (60, 2000):
+        model = language.train(docs, sample)
+        assert model.langs == ["aa", "bb", "cc"]
+        found = language.identify(held_out, model).select("lang", "language.lang_pred").collect()
+        assert sum(r["lang"] == r["lang_pred"] for r in found) / len(found) > 0.97
