@@ -10,9 +10,10 @@ wanted recall takes.
 
 Minwise tokens are 64 numbers for each set. Two sketches differ in about as many
 as the sets differ, and the differences obey the triangle inequality. That settles
-large nodes without comparing all pairs: every document near the node's first one
-is tied to it and leaves, and whatever could have been linked with one that left
-is close enough to be tied to the first one as well.
+large nodes without comparing all pairs: one document is drawn, all that are alike
+are tied to it, and the closest leave, as whatever could be linked with one of them
+is alike enough to be tied as well. A node whose documents are all tied together
+already isn't looked at any more.
 
 What sketches tie together is only a family in which links may lie. Each family's
 full sets then meet once, and links are confirmed on them exactly; documents that
@@ -53,7 +54,7 @@ TOKENS = 64
 #: Tokens that each document draws at a node.
 BRANCHES = 2
 #: Documents of a node that are compared exhaustively.
-LEAF = 32
+LEAF = 200
 #: Different tokens of two sketches: at most NEAR if the sets may be linked; a large node is left within CLOSE of its first document.
 NEAR = 26
 CLOSE = 13
@@ -175,20 +176,22 @@ def _apart(first: pa.Array, second: pa.Array) -> pa.Array:
 def _branch(rows: DataFrame) -> DataFrame:
     """Each document's rows one level down, under the tokens that it draws at its path."""
     draw = F.transform(F.sequence(F.lit(0), F.lit(BRANCHES - 1)), lambda i: F.pmod(F.xxhash64("path") + i * 29, F.lit(TOKENS)).cast("int"))
-    drawn = rows.select("path", "node", "tokens", F.explode(draw).alias("i"))
-    return drawn.select(F.xxhash64("path", "i", F.expr("substring(tokens, 2 * i + 1, 2)")).alias("path"), "node", "tokens")
+    drawn = rows.select("path", "node", "tokens", "tied", F.explode(draw).alias("i"))
+    return drawn.select(F.xxhash64("path", "i", F.expr("substring(tokens, 2 * i + 1, 2)")).alias("path"), "node", "tokens", "tied")
 
 
 def families(sets: DataFrame, trees: int, leaf: int = LEAF) -> DataFrame:
     """(node, component) of all sets that may be linked with others, from (node, tokens), a written table."""
     spark = sets.sparkSession
     folder = new_run_dir(spark, "paths")
-    rows = _branch(sets.select(F.explode(F.sequence(F.lit(1).cast("long"), F.lit(trees).cast("long"))).alias("path"), "node", "tokens"))
+    rows = _branch(sets.select(F.explode(F.sequence(F.lit(1).cast("long"), F.lit(trees).cast("long"))).alias("path"), "node", "tokens", F.col("node").alias("tied")))
     level, ties = 0, []
     while True:
         rows.write.parquet(f"{folder}/rows-{level}")
         rows = spark.read.parquet(f"{folder}/rows-{level}")
-        sizes = rows.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("first")).where("size > 1")
+        first = F.min_by(F.struct("node", "tied"), F.xxhash64("path", "node")).alias("first")
+        # Where all are tied together already, there is nothing left to find.
+        sizes = rows.groupBy("path").agg(F.count("*").alias("size"), first, (F.min("tied") != F.max("tied")).alias("open")).where("open")
         # Written, so that Spark can split the rows of a node that holds a large part of them.
         sizes.write.parquet(f"{folder}/sizes-{level}")
         sizes = spark.read.parquet(f"{folder}/sizes-{level}")
@@ -198,15 +201,16 @@ def families(sets: DataFrame, trees: int, leaf: int = LEAF) -> DataFrame:
         large = sizes.where(F.col("size") > leaf)
         if large.isEmpty():
             break
-        firsts = rows.join(large, (rows["path"] == large["path"]) & (rows["node"] == large["first"])).select(rows["path"], "first", F.col("tokens").alias("center"))
-        firsts.write.parquet(f"{folder}/firsts-{level}")
-        apart = rows.join(spark.read.parquet(f"{folder}/firsts-{level}"), "path").withColumn("apart", _apart("tokens", "center"))
-        apart.where(F.col("apart") <= NEAR + CLOSE).drop("center").write.parquet(f"{folder}/apart-{level}")
-        near = spark.read.parquet(f"{folder}/apart-{level}")
-        near.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).write.parquet(f"{folder}/near-{level}")
+        centers = rows.join(large, (rows["path"] == large["path"]) & (rows["node"] == large["first.node"]))
+        centers.select(rows["path"], "first", rows["tokens"].alias("center")).write.parquet(f"{folder}/centers-{level}")
+        apart = rows.join(spark.read.parquet(f"{folder}/centers-{level}"), "path").withColumn("apart", _apart("tokens", "center"))
+        apart.drop("center").write.parquet(f"{folder}/apart-{level}")
+        apart = spark.read.parquet(f"{folder}/apart-{level}")
+        near = F.col("apart") <= NEAR + CLOSE
         ties.append(f"{folder}/near-{level}")
-        gone = near.where(F.col("apart") <= CLOSE).select("path", "node")
-        rows = _branch(rows.join(large.select("path"), "path", "left_semi").join(gone, ["path", "node"], "left_anti"))
+        apart.where(near).where("node != first.node").select(F.col("node").alias("a"), F.col("first.node").alias("b")).distinct().write.parquet(ties[-1])
+        rest = apart.where(F.col("apart") > CLOSE).withColumn("tied", F.when(near, F.col("first.tied")).otherwise(F.col("tied")))
+        rows = _branch(rest)
         level += 1
     found = components(spark.read.parquet(*ties).distinct())
     return found.union(found.select("component", "component").distinct())

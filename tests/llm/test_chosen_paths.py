@@ -46,7 +46,7 @@ def corpus(seed=2):
     return [(i * 3, t) for i, t in enumerate(rows)]
 
 
-@pytest.mark.parametrize(("leaf", "part"), [(32, 2_000_000), (4, 3_000)])
+@pytest.mark.parametrize(("leaf", "part"), [(200, 2_000_000), (4, 3_000)])
 def test_groups_equal_comparing_all_pairs(spark, leaf, part):
     rows = corpus()
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
