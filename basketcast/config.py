@@ -31,6 +31,10 @@ class JobConfig:
     min_rows_per_leaf: int = 20
     max_bins: int = 255
     patience: int = 10
+    # Rounds of models that are compared or backtested, which don't stop early.
+    fixed_rounds: int = 20
+    # Folds in which learners are compared.
+    folds: int = 3
     # Reporting.
     top_k: int = 20
     # Decision thresholds of the sweep, written as decimal text so that 0.3 is

@@ -68,18 +68,22 @@ def class_weight(train: DataFrame, label: str = "label") -> DataFrame:
     )
 
 
+def weighted_rows(rows: DataFrame, n_features: int, positive_weight: float, label: str = "label") -> DataFrame:
+    """Rows with the MLlib ``features`` vector and ``_weight``, ``positive_weight`` for positives and 1 for others."""
+    weight = F.when(F.col(label) == 1, F.lit(float(positive_weight))).otherwise(F.lit(1.0))
+    return with_vector(rows, n_features).withColumn("_weight", weight)
+
+
 def fit_boosted_trees(
     train: DataFrame, n_features: int, config: JobConfig, positive_weight: float, label: str = "label"
 ) -> GBTClassificationModel:
     """Fit seeded binary boosted trees, positives weighted by ``positive_weight``."""
     # MLlib samples split candidates by partition and row order, so both follow
-    # from the rows: the same data gives the same trees on any cluster.
-    values = [label, *[feature_column(i) for i in range(n_features)]]
+    # from the whole rows: the same data gives the same trees on any cluster. The
+    # rows' ids among them spread out persons with equal features, who may be many.
     parts = train.count() // ROWS_PER_PARTITION + 1
-    dealt = train.repartition(parts, *values).sortWithinPartitions(*values)
-    weighted = with_vector(dealt, n_features).withColumn(
-        "_weight", F.when(F.col(label) == 1, F.lit(float(positive_weight))).otherwise(F.lit(1.0))
-    )
+    dealt = train.repartition(parts, *train.columns).sortWithinPartitions(*train.columns)
+    weighted = weighted_rows(dealt, n_features, positive_weight, label)
     gbt = GBTClassifier(
         labelCol=label,
         featuresCol="features",

@@ -49,19 +49,16 @@ def split_hash(key: Column, seed: int) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
 
 
-def stratified_split(
-    df: DataFrame, key: str, label: str, test_fraction: float, seed: int
-) -> DataFrame:
-    """``df`` with a ``split`` column, ``'train'`` or ``'test'``.
-
-    Raises ``SplitError`` when a label has fewer than two rows.  The label
-    counts are one small aggregate collected to the driver.
-    """
+def _label_counts(df: DataFrame, label: str, least: int) -> dict[int, int]:
+    """Rows per label, one small aggregate collected to the driver; each label must have ``least``."""
     counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
-    if len(counts) < 2 or min(counts.values()) < 2:
-        raise SplitError(f"every label needs at least two rows to split, got {counts}")
-    quotas = split_quotas(counts, test_fraction)
+    if len(counts) < 2 or min(counts.values()) < least:
+        raise SplitError(f"every label needs at least {least} rows to split, got {counts}")
+    return counts
+
 
+def _ranked(df: DataFrame, key: str, label: str, seed: int) -> DataFrame:
+    """``df`` with ``_rank``, each row's place from 1 in its label's hash order."""
     h = split_hash(F.col(key), seed)
     hashed = df.withColumn("_h", h).withColumn(
         "_bucket", F.conv(F.substring("_h", 1, BUCKET_HEX_DIGITS), 16, 10).cast("int")
@@ -74,9 +71,29 @@ def stratified_split(
     ranked = hashed.join(F.broadcast(offsets), [label, "_bucket"]).withColumn(
         "_rank", F.col("_offset") + F.row_number().over(within)
     )
+    return ranked.drop("_h", "_bucket", "_offset")
+
+
+def stratified_split(
+    df: DataFrame, key: str, label: str, test_fraction: float, seed: int
+) -> DataFrame:
+    """``df`` with a ``split`` column, ``'train'`` or ``'test'``.
+
+    Raises ``SplitError`` when a label has fewer than two rows.
+    """
+    quotas = split_quotas(_label_counts(df, label, 2), test_fraction)
     quota = F.lit(0)
     for value, q in quotas.items():
         quota = F.when(F.col(label) == F.lit(value), F.lit(q)).otherwise(quota)
-    return ranked.withColumn(
+    return _ranked(df, key, label, seed).withColumn(
         "split", F.when(F.col("_rank") <= quota, F.lit("test")).otherwise(F.lit("train"))
-    ).drop("_h", "_bucket", "_offset", "_rank")
+    ).drop("_rank")
+
+
+def stratified_folds(df: DataFrame, key: str, label: str, folds: int, seed: int) -> DataFrame:
+    """``df`` with a ``fold`` from 0 on; each fold holds its share of every label, give or take one row.
+
+    Raises ``SplitError`` when a label has fewer rows than there are folds.
+    """
+    _label_counts(df, label, folds)
+    return _ranked(df, key, label, seed).withColumn("fold", (F.col("_rank") % folds).cast("int")).drop("_rank")

@@ -109,6 +109,19 @@ _TRAINED: dict[tuple, TrainedModel] = {}
 _LOCK = threading.Lock()
 
 
+def encoded_split(run: PropensityRun, spark: SparkSession, out: str, with_history: bool = False) -> tuple[DataFrame, list[str], list[str]]:
+    """Write every person's positional features and side of the split; also their names and the state levels."""
+    cfg = run.config
+    levels = enc.state_levels(run.person_states)
+    names = enc.feature_names(run.feature_names, levels)
+    exprs = [F.col(n) for n in run.feature_names] + enc.indicator_columns(levels)
+    features = run.feature_table.where(F.col("frequency") > 0) if with_history else run.feature_table
+    frame = write_table(mdl.model_frame(features, exprs, keep=[PERSON, "label"]), f"{out}/features")
+    split = write_table(split_rows(frame, PERSON, "label", cfg.test_fraction, cfg.seed), f"{out}/model_frame")
+    spark.createDataFrame(list(enumerate(names)), "position INT, feature STRING").write.parquet(f"{out}/feature_names")
+    return split, names, levels
+
+
 def train(run: PropensityRun, spark: SparkSession, with_history: bool = False) -> TrainedModel:
     """Encode, split, fit, save and choose the round count by validation AUC.
 
@@ -123,16 +136,7 @@ def train(run: PropensityRun, spark: SparkSession, with_history: bool = False) -
     cfg = run.config
     ensure_checkpoint_dir(spark)
     out = output_dir(spark, "model")
-    levels = enc.state_levels(run.person_states)
-    names = enc.feature_names(run.feature_names, levels)
-    exprs = [F.col(n) for n in run.feature_names] + enc.indicator_columns(levels)
-    features = run.feature_table.where(F.col("frequency") > 0) if with_history else run.feature_table
-    frame = write_table(mdl.model_frame(features, exprs, keep=[PERSON, "label"]), f"{out}/features")
-    split = write_table(split_rows(frame, PERSON, "label", cfg.test_fraction, cfg.seed), f"{out}/model_frame")
-    spark.createDataFrame(list(enumerate(names)), "position INT, feature STRING").write.parquet(
-        f"{out}/feature_names"
-    )
-
+    split, names, levels = encoded_split(run, spark, out, with_history)
     train_rows = split.where(F.col("split") == "train")
     weight_row = mdl.class_weight(train_rows).first()
     if not weight_row["train_positives"] or not weight_row["train_negatives"]:

@@ -137,17 +137,19 @@ def read_table(
     name: str,
     fmt: str = "parquet",
     file_names: Mapping[str, str] | None = None,
-    multiline: bool | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
-    """Read one source table with its fixed schema."""
+    """Read one source table with its fixed schema.
+
+    Quoted CSV values may hold line breaks, so one task reads a CSV file whole;
+    store large tables as several files. Without such breaks, turn ``multiline``
+    off and Spark splits the files.
+    """
     if name not in TABLE_SCHEMAS:
         raise ValueError(f"unknown table {name!r}")
     path = _path(data_dir, name, fmt, file_names)
-    # Free-text review comments may span lines, so reviews default to
-    # multi-line parsing; other CSV files stay splittable across tasks.
-    ml = (name == "order_reviews") if multiline is None else multiline
     try:
-        raw = _raw(spark, path, fmt, ml)
+        raw = _raw(spark, path, fmt, multiline)
     except AnalysisException as exc:
         raise SourceError(f"cannot read table {name} at {path}: {exc}") from exc
     return typed_table(raw, name)
@@ -181,7 +183,7 @@ def read_raw_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "pa
     """Read a table with every column it has, for reports that look at whole rows."""
     path = _path(data_dir, name, fmt, None)
     try:
-        return _raw(spark, path, fmt, name == "order_reviews")
+        return _raw(spark, path, fmt, True)
     except AnalysisException as exc:
         raise SourceError(f"cannot read table {name} at {path}: {exc}") from exc
 

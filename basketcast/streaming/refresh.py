@@ -1,7 +1,4 @@
-"""Keep the label and feature tables current while facts stream in.
-
-Labels
-------
+"""Keep the label table current while orders and order lines stream in.
 
 Orders and lines arrive as two file streams, in any order and without a
 lateness limit: a line that arrives before its order counts once the order
@@ -21,12 +18,6 @@ purchase moved are appended to a label change log, which also records that
 last purchase time; a batch therefore merges only its own matches with the
 log.  The label table is the latest change per person, 0 for everyone else;
 a refresh that runs twice finds nothing left to change.
-
-Features
---------
-Orders, lines, payments and reviews land exactly once in their own tables
-(file sinks), and the feature table is recomputed from the landed rows: every
-feature depends on the cutoff, which moves with each new latest order.
 """
 
 from __future__ import annotations
@@ -37,10 +28,9 @@ from pyspark.sql import functions as F
 from basketcast.config import DEFAULT_CONFIG, JobConfig
 from basketcast.functions.times import days_before
 from basketcast.operators import prepare as prep
-from basketcast.plans.common import output_dir, write_table
-from basketcast.plans.propensity import PropensityRun
-from basketcast.sources.tables import Sources, read_table
-from basketcast.streaming.orders import stream_table
+from basketcast.plans.common import output_dir
+from basketcast.sources.tables import read_table
+from basketcast.streaming.orders import state_on_disk, stream_table
 
 PERSON = "customer_unique_id"
 LATEST = "latest_ts TIMESTAMP_NTZ, batch_id BIGINT"
@@ -166,14 +156,15 @@ def run_label_refresh(
             spark, out_dir, id_map, config.prediction_days, _next_change_id(spark, out_dir), new_targets=batch
         )
 
-    match_q = (
-        target_orders_stream(orders, items, target_products)
-        .writeStream.foreachBatch(keep_targets)
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/targets")
-        .trigger(availableNow=True)
-        .start()
-    )
-    match_q.awaitTermination()
+    with state_on_disk(spark):
+        match_q = (
+            target_orders_stream(orders, items, target_products)
+            .writeStream.foreachBatch(keep_targets)
+            .option("checkpointLocation", f"{out_dir}/_checkpoints/targets")
+            .trigger(availableNow=True)
+            .start()
+        )
+        match_q.awaitTermination()
     # The window may have moved after the last match; settle every label.
     refresh_labels(spark, out_dir, id_map, config.prediction_days, _next_change_id(spark, out_dir))
 
@@ -198,70 +189,3 @@ def streaming_label_refresh(spark: SparkSession, data_dir: str, out_dir: str | N
         out,
     )
     return current_labels(spark, out, prep.customer_spine(customers))
-
-
-# Fact tables that arrive as streams for the feature refresh.
-STREAMED_FACTS = ("purchase_orders", "order_items", "order_payments", "order_reviews")
-
-
-def land_fact_streams(streams: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Append each fact stream to its own table until caught up; return the table paths.
-
-    File sinks commit every micro-batch exactly once (their log lists only
-    committed files), so a table read back holds each arrived row once and
-    keeps rows that repeat in the source.
-    """
-    paths, queries = {}, []
-    for name, stream in streams.items():
-        paths[name] = f"{out_dir}/landed/{name}"
-        queries.append(
-            stream.writeStream.format("parquet")
-            .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
-            .trigger(availableNow=True)
-            .start(paths[name])
-        )
-    for q in queries:
-        q.awaitTermination()
-    return paths
-
-
-def refreshed_feature_table(
-    spark: SparkSession,
-    landed: dict[str, str],
-    customers: DataFrame,
-    products: DataFrame,
-    translation: DataFrame,
-    config: JobConfig = DEFAULT_CONFIG,
-) -> DataFrame:
-    """The person feature table over everything landed so far.
-
-    Every feature depends on the cutoff, which moves with the latest purchase
-    time, so the table is recomputed from the landed facts at each refresh.
-    """
-    sources = Sources(
-        customers,
-        spark.read.parquet(landed["purchase_orders"]),
-        spark.read.parquet(landed["order_items"]),
-        products,
-        translation,
-        spark.read.parquet(landed["order_payments"]),
-        spark.read.parquet(landed["order_reviews"]),
-    )
-    return PropensityRun(sources, config).feature_table
-
-
-def incremental_feature_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land orders, lines, payments and reviews from streams and refresh the feature table.
-
-    ``out_dir`` resumes a job; each refresh writes a feature table of its own.
-    """
-    out = out_dir or output_dir(spark, "feature-stream")
-    landed = land_fact_streams({n: stream_table(spark, data_dir, n) for n in STREAMED_FACTS}, out)
-    table = refreshed_feature_table(
-        spark,
-        landed,
-        read_table(spark, data_dir, "customers"),
-        read_table(spark, data_dir, "products"),
-        read_table(spark, data_dir, "category_translation"),
-    )
-    return write_table(table, f"{output_dir(spark, 'refreshed-features')}/feature_table")

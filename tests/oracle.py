@@ -60,6 +60,8 @@ def normalise(rows):
 
 
 def spark_type_of_duck(t: str) -> str:
+    if t.endswith("[]"):
+        return f"array<{spark_type_of_duck(t[:-2])}>"
     if t.startswith("DECIMAL"):
         return t.lower().replace(" ", "")
     return DUCK_TO_SPARK.get(t, t.lower())

@@ -58,6 +58,15 @@ def test_csv_with_bom_extra_reordered_columns_quoted_newlines_and_na(spark):
     assert [tuple(r) for r in rows] == [("r1", "o1", 5), ("r2", "o2", None)]
 
 
+def test_csv_keeps_padding_and_line_breaks_in_every_table(spark):
+    d = Path(tempfile.mkdtemp(prefix="odd-csv-", dir="/tmp"))
+    # A made-up account with a padded state and a town name over two lines.
+    text = 'customer_id,customer_unique_id,customer_state,customer_city\na,p, SP,"two\nlines"\nb,q,"RS ",x\n'
+    (d / "customers.csv").write_text(text, encoding="utf-8")
+    rows = read_table(spark, str(d), "customers", fmt="csv").select("customer_id", "customer_state").collect()
+    assert sorted(map(tuple, rows)) == [("a", " SP"), ("b", "RS ")]
+
+
 def test_parquet_scan_reads_only_used_columns(spark, small_dir):
     plan = read_table(spark, small_dir, "purchase_orders")._jdf.queryExecution().executedPlan().toString()
     assert "order_approved_at" not in plan

@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 from oracle import assert_matches_sql, reference_sql
 
 from basketcast.plans import labelling
+from basketcast.plans.common import open_run
 from basketcast.sources.tables import read_raw_table, read_table
+from basketcast.streaming import days
 from basketcast.streaming import orders as so
 from basketcast.streaming import refresh as sr
 
@@ -107,25 +109,13 @@ def test_label_refresh_matches_batch_labels_with_lines_before_orders(spark, smal
 
 
 def test_feature_refresh_ends_in_batch_feature_table(spark, small_dir):
-    src = _fresh("facts-src-")
-    out = _fresh("facts-")
-    staged = {n: _split_table(small_dir, n, src, 2) for n in sr.STREAMED_FACTS}
-    static = [read_table(spark, small_dir, n) for n in ("customers", "products", "category_translation")]
-    # Second halves first: earlier rows arrive late.
-    for i in (1, 0):
-        for n in sr.STREAMED_FACTS:
-            _publish(staged[n][i], n, i)
-        landed = sr.land_fact_streams({n: so.stream_table(spark, src, n) for n in sr.STREAMED_FACTS}, out)
-    got = sr.refreshed_feature_table(spark, landed, *static)
-    from basketcast.plans.common import open_run
-
-    want = open_run(spark, small_dir).feature_table
+    got, want = days.incremental_feature_refresh(spark, small_dir), open_run(spark, small_dir).feature_table
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
 
 def test_streams_read_tables_stored_as_folders(spark, small_dir):
     src = _fresh("folders-")
-    for name in ("customers", "products", "category_translation", *sr.STREAMED_FACTS):
+    for name in ("customers", "products", "category_translation", *days.STREAMED):
         spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{src}/{name}.parquet")
     out = _fresh("resumed-")
     for _ in range(2):  # the second job finds nothing new
@@ -136,4 +126,4 @@ def test_streams_read_tables_stored_as_folders(spark, small_dir):
     want = sorted(map(tuple, labelling.purchase_label(spark, small_dir).collect()))
     assert sum(label for _, label in want) > 0
     assert sorted(map(tuple, sr.streaming_label_refresh(spark, src).collect())) == want
-    assert sr.incremental_feature_refresh(spark, src).where("frequency > 0").count() > 0
+    assert days.incremental_feature_refresh(spark, src).where("frequency > 0").count() > 0
