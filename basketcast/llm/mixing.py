@@ -6,9 +6,11 @@ siblings, and only what they can't take either goes to the branches above. Every
 leaf then gives whole epochs of its documents and the first tokens of one more,
 in an order drawn anew by a seeded hash for each epoch.
 
-Without a budget, every document is drawn once, and only leaves with less than
-their share of the result are repeated. A leaf far over its weight stays as large
-as it is, so the others come as near to their shares as their epochs allow.
+Without a budget, every document is drawn once, and what lies below its share is
+repeated: the budget is the least one for which no branch at the top must give up
+documents, and it is dealt out down the tree in the same way. A branch far over its
+weight stays as large as it is, so the others come as near to their shares as their
+epochs allow.
 
 The driver sees one row for each branch that the tree names and one for all
 others beside it. Where the last epoch ends is found from sums over ranges of
@@ -82,22 +84,39 @@ def leaves(tree: dict[str, Branch], path: tuple[str, ...] = ()) -> dict[tuple[st
     return out
 
 
-def deal_out(tree: dict[str, Branch], budget: float, most: dict[tuple[str, ...], float], path: tuple[str, ...] = ()) -> dict[tuple[str, ...], float]:
-    """Tokens for each leaf; ``most`` is what each can give. Shortages go to siblings before ancestors."""
-    room = {name: sum(v for leaf, v in most.items() if leaf[: len(path) + 1] == (*path, name)) for name in tree}
-    own = dict.fromkeys(tree, 0.0)
-    open_now = {name for name in tree if room[name] > 0 and tree[name].weight > 0}
-    left = min(budget, sum(room[name] for name in open_now))
-    while open_now and left > 0:
-        total = sum(tree[name].weight for name in open_now)
-        full = {name for name in open_now if left * tree[name].weight / total >= room[name]}
-        for name in full or open_now:
-            own[name] = room[name] if full else left * tree[name].weight / total
-        left = left - sum(own[name] for name in full) if full else 0
-        open_now -= full
+def within(total: float, weights: dict[str, float], least: dict[str, float], most: dict[str, float]) -> dict[str, float]:
+    """Parts of a total in proportion to their weights, but none outside its bounds."""
+
+    def parts(level: float) -> dict[str, float]:
+        return {name: min(max(level * w, least[name]), most[name]) if w > 0 else least[name] for name, w in weights.items()}
+
+    # The parts' sum grows with the level, evenly between those where a part meets a bound.
+    turns = sorted({bound[name] / w for name, w in weights.items() if w > 0 for bound in (least, most)})
+    low = max((t for t in turns if sum(parts(t).values()) <= total), default=0.0)
+    high = min((t for t in turns if t > low), default=low)
+    start, end = (sum(parts(t).values()) for t in (low, high))
+    return parts(low + (high - low) * min(1.0, max(0.0, total - start) / (end - start)) if end > start else low)
+
+
+def deal_out(
+    tree: dict[str, Branch],
+    budget: float,
+    most: dict[tuple[str, ...], float],
+    least: dict[tuple[str, ...], float] | None = None,
+    path: tuple[str, ...] = (),
+) -> dict[tuple[str, ...], float]:
+    """Tokens for each leaf, level by level. Shortages go to siblings before ancestors.
+
+    ``most`` is what each leaf can give, ``least`` what it gives in any case (0 by default).
+    """
+
+    def below(tokens: dict[tuple[str, ...], float] | None) -> dict[str, float]:
+        return {name: float(sum(v for leaf, v in (tokens or {}).items() if leaf[: len(path) + 1] == (*path, name))) for name in tree}
+
+    own = within(budget, {name: b.weight for name, b in tree.items()}, below(least), below(most))
     out: dict[tuple[str, ...], float] = {}
     for name, branch in tree.items():
-        out |= deal_out(branch.below, own[name], most, (*path, name)) if branch.below else {(*path, name): own[name]}
+        out |= deal_out(branch.below, own[name], most, least, (*path, name)) if branch.below else {(*path, name): own[name]}
     return out
 
 
@@ -141,13 +160,21 @@ def _order(epoch: Column) -> Column:
     return F.xxhash64(F.col("doc_id"), epoch, F.lit(SEED))
 
 
-def mix(docs: DataFrame, tree: dict[str, Branch], levels: list[Column], tokens: Column, budget: int | None = None, epochs: int = EPOCHS) -> DataFrame:
+def mix(
+    docs: DataFrame,
+    tree: dict[str, Branch],
+    levels: list[Column],
+    tokens: Column,
+    budget: int | None = None,
+    epochs: int = EPOCHS,
+    into: str = "epoch",
+) -> DataFrame:
     """The documents drawn for the budget, once for each epoch that draws them.
 
     ``levels`` gives each row's names from the top of the tree down; every leaf
     lies as deep. No leaf gives more than ``epochs``. Without a budget, every leaf
     gives all its documents at least once, and more only up to its share.
-    Adds ``epoch`` (from 0) and keeps all columns.
+    Adds the epoch (from 0) under the name ``into`` and keeps all other columns.
     """
     spark = docs.sparkSession
     path = new_run_dir(spark, "token-counts")
@@ -159,10 +186,13 @@ def mix(docs: DataFrame, tree: dict[str, Branch], levels: list[Column], tokens:
     if missing := set(found) - set(held):
         raise ValueError(f"the tree has no branch for {missing}; add '{OTHER}' where names may be missing")
     tree = weighed(tree, held)
+    most = {leaf: float(n * epochs) for leaf, n in held.items()}
     if budget is None:
-        dealt = fill_up(leaves(tree), held, epochs)
+        top = {name: Branch(b.weight) for name, b in tree.items()}
+        inside = {(name,): sum(n for leaf, n in held.items() if leaf[0] == name) for name in tree}
+        dealt = deal_out(tree, sum(fill_up(leaves(top), inside, epochs).values()), most, held)
     else:
-        dealt = deal_out(tree, budget, {leaf: float(n * epochs) for leaf, n in held.items()})
+        dealt = deal_out(tree, budget, most)
     # Documents without tokens cost nothing and are drawn once.
     rows = [(list(leaf), *(divmod(round(dealt[leaf]), n) if n else (1, 0))) for leaf, n in held.items()]
     plan = F.broadcast(spark.createDataFrame(rows, "leaf array<string>, whole int, rest long"))
@@ -174,12 +204,13 @@ def mix(docs: DataFrame, tree: dict[str, Branch], levels: list[Column], tokens:
     within = last.join(F.broadcast(ends), ["leaf", "range"])
     running = F.col("before") + F.sum("tokens").over(W.partitionBy("leaf").orderBy("at"))
     stops = within.withColumn("running", running).where("running > rest").groupBy("leaf").agg(F.min("at").alias("_stop"))
-    stop = plan.join(stops, "leaf", "left").select(F.col("leaf").alias("_leaf"), F.col("whole").alias("_whole"), "_stop")
+    free = "_" * (1 + max(map(len, docs.columns)))  # a name that no column has
+    stop = plan.join(stops, "leaf", "left").select(F.struct("leaf", "whole", "_stop").alias(free))
     # A leaf whose last epoch takes nothing, or everything, has no stop within it.
-    drawn = docs.withColumn("_of", _leaf(tree, levels)).join(F.broadcast(stop), F.col("_of") == F.col("_leaf"))
-    more = F.when(_order(F.col("_whole")) < F.col("_stop"), 1).otherwise(0)
-    times = F.sequence(F.lit(0), F.col("_whole") + more - 1)
-    return drawn.where(F.col("_whole") + more > 0).withColumn("epoch", F.explode(times)).select(*docs.columns, "epoch")
+    drawn = docs.join(F.broadcast(stop), _leaf(tree, levels) == F.col(free)["leaf"])
+    whole = F.col(free)["whole"]
+    times = whole + F.when(_order(whole) < F.col(free)["_stop"], 1).otherwise(0)
+    return drawn.where(times > 0).withColumn(into, F.explode(F.sequence(F.lit(0), times - 1))).drop(free)
 
 
 def count_tokens(ranks: bytes, text: Column | str) -> Column:
@@ -201,10 +232,14 @@ def domain(source: Column) -> Column:
     return F.when(source == "src0", "crawl").when(source.isin(*COLLECTIONS), "collections").otherwise(OTHER)
 
 
-def mix_corpus(docs: DataFrame) -> DataFrame:
-    """Mix documents with ``lang`` and ``source`` by TREE, repeated where their weight asks for it."""
-    levels = [domain(F.col("source")), F.col("lang"), F.col("source")]
-    return mix(docs, TREE, levels, count_tokens(read_ranks(), "text"))
+def mix_corpus(docs: DataFrame, tree: dict[str, Branch] = TREE, levels: list[Column] | None = None, into: str = "epoch") -> DataFrame:
+    """Mix documents by a tree, repeated where their weight asks for it.
+
+    ``levels`` gives a row's names down the tree; for TREE they are the domain of
+    its ``source``, its ``lang`` and its ``source``.
+    """
+    levels = levels or [domain(F.col("source")), F.col("lang"), F.col("source")]
+    return mix(docs, tree, levels, count_tokens(read_ranks(), "text"), into=into)
 
 
 def mix_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

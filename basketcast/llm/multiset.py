@@ -1,7 +1,9 @@
 """Fingerprints of documents as sums of their paragraphs' hashes.
 
-Every paragraph is hashed to a vector of 256 entries, each 1 or -1, and a
-document's fingerprint is the sum of its paragraphs' vectors modulo 2^16. The
+Every paragraph is hashed to a vector of 256 entries, each 1 or -1, and four random
+odd numbers of 64 bits. A document's fingerprint is the sum of its paragraphs'
+vectors, modulo 2^16 and 2^64: the small entries tell how alike two documents are,
+the large ones keep sums apart that repeated paragraphs would bring round. The
 order of the paragraphs doesn't matter, and a paragraph is put in or taken out
 by adding or subtracting its vector. The vectors of different paragraphs are
 nearly orthogonal, so the square of the difference between two fingerprints
@@ -27,6 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType
 
 LANES = 256
+#: Bytes of a fingerprint: the small entries, then the large ones.
+SIZE = 2 * LANES + 32
 PARAGRAPH = re.compile(rb"[^\n.!?;|]*[\n.!?;|]+|[^\n.!?;|]+$")
 
 
@@ -36,20 +40,27 @@ def paragraphs(text: str | None) -> list[bytes]:
 
 
 def total(parts: Iterable[bytes]) -> np.ndarray:
-    """The sum of the paragraphs' vectors, each entry modulo 2^16."""
-    digests = [hashlib.blake2b(p, digest_size=LANES // 8).digest() for p in parts]
-    bits = np.unpackbits(np.frombuffer(b"".join(digests), np.uint8).reshape(-1, LANES // 8), axis=1)
-    return (2 * bits.sum(axis=0, dtype=np.int64) - len(digests)).astype("<u2")
+    """The sum of the paragraphs' vectors as bytes, each entry modulo its size."""
+    digests = [hashlib.blake2b(p, digest_size=64).digest() for p in parts]
+    drawn = np.frombuffer(b"".join(digests), np.uint8).reshape(-1, 64)
+    bits = np.unpackbits(drawn[:, : LANES // 8], axis=1)
+    signs = (2 * bits.sum(axis=0, dtype=np.int64) - len(digests)).astype("<u2")
+    numbers = np.ascontiguousarray(drawn[:, LANES // 8 :]).view("<u8") | np.uint64(1)
+    return np.concatenate((signs.view(np.uint8), numbers.sum(axis=0, dtype="<u8").view(np.uint8)))
+
+
+def _entries(fingerprint: bytes) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(fingerprint, "<u2", LANES), np.frombuffer(fingerprint, "<u8", offset=2 * LANES)
 
 
 def inserted(fingerprint: bytes, parts: Iterable[bytes]) -> bytes:
     """The fingerprint after more paragraphs came in."""
-    return (np.frombuffer(fingerprint, "<u2") + total(parts)).tobytes()
+    return b"".join((a + b).tobytes() for a, b in zip(_entries(fingerprint), _entries(total(parts).tobytes())))
 
 
 def deleted(fingerprint: bytes, parts: Iterable[bytes]) -> bytes:
     """The fingerprint after paragraphs were taken out."""
-    return (np.frombuffer(fingerprint, "<u2") - total(parts)).tobytes()
+    return b"".join((a - b).tobytes() for a, b in zip(_entries(fingerprint), _entries(total(parts).tobytes())))
 
 
 @F.arrow_udf(BinaryType())
@@ -61,14 +72,14 @@ def _fingerprint(texts: pa.Array) -> pa.Array:
 def _likeness(first: pa.Array, second: pa.Array) -> pa.Array:
     out = []
     for a, b in zip(first, second):
-        a, b = (np.frombuffer(x.as_py() or bytes(2 * LANES), "<u2") for x in (a, b))
+        a, b = (_entries(x.as_py() or bytes(SIZE))[0] for x in (a, b))
         apart, both = (float((x.view(np.int16).astype(np.float64) ** 2).sum()) for x in (a - b, np.concatenate((a, b))))
         out.append(max(0.0, 1.0 - apart / both) if both else 1.0)
     return pa.array(out, pa.float64())
 
 
 def fingerprint(text: Column | str) -> Column:
-    """The fingerprint of a text column, 512 bytes for each text."""
+    """The fingerprint of a text column, SIZE bytes for each text."""
     return _fingerprint(text)
 
 

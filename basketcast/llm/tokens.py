@@ -12,6 +12,9 @@ import tiktoken
 #: How the vocabulary splits a text before it joins bytes, without backtracking.
 PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
+#: Takes the first id after the ranks wherever a text spells it out.
+END_OF_TEXT = "<|endoftext|>"
+
 
 def read_ranks(path: str | None = None) -> bytes:
     """A rank file's content; byte_bpe_50k.tiktoken in the folder TOKENIZER_DIR by default.
@@ -27,9 +30,13 @@ def read_ranks(path: str | None = None) -> bytes:
 def encoding(ranks: bytes) -> tiktoken.Encoding:
     """This process's encoder, kept from task to task."""
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
+    merges = {base64.b64decode(a): int(b) for a, b in pairs}
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)})
 
 
 def token_ids(ranks: bytes, text: str | None) -> np.ndarray:
-    """The ids of a text, special tokens' names read as ordinary text; a null text has none."""
-    return np.array(encoding(ranks).encode_ordinary(text or ""), dtype="<u4")
+    """The ids of a text; a null text has none."""
+    text = text or ""
+    encoder = encoding(ranks)
+    ids = encoder.encode(text, allowed_special="all") if END_OF_TEXT in text else encoder.encode_ordinary(text)
+    return np.array(ids, dtype="<u4")

@@ -23,6 +23,31 @@ def test_shortages_go_to_siblings_before_ancestors():
     assert sum(deal_out(TREE, 10**6, most).values()) == pytest.approx(sum(most.values()))
 
 
+def test_without_a_budget_siblings_fill_up_before_other_domains(spark):
+    sizes = {("a", "small"): 100, ("a", "large"): 500, ("b", "one"): 1500}
+    rows = [(i, "t", *leaf) for leaf, n in sizes.items() for i in range(n)]
+    tree = {"a": Branch(1, {"small": Branch(1), "large": Branch(1), OTHER: Branch(1)}), "b": Branch(1, {"one": Branch(1), OTHER: Branch(1)}), OTHER: Branch(1, {OTHER: Branch(1)})}
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _whole string, _stop string")
+    out = mixing.mix(docs, tree, [F.col("_whole"), F.col("_stop")], F.length("text"))
+    assert out.columns == [*docs.columns, "epoch"]
+    drawn = {(r[0], r[1]): r["count"] for r in out.groupBy("_whole", "_stop").count().collect()}
+    assert drawn == {("a", "small"): 200, ("a", "large"): 1000, ("b", "one"): 1500}
+
+
+def test_parts_keep_to_their_bounds():
+    rng = random.Random(7)
+    for _ in range(300):
+        names = "abcd"[: rng.randint(1, 4)]
+        weights = {n: rng.choice([0, 1, 2.5, 7]) for n in names}
+        least = {n: rng.choice([0, 10, 50]) for n in names}
+        most = {n: least[n] + rng.choice([0, 20, 100]) for n in names}
+        total = rng.uniform(0, 600)
+        parts = mixing.within(total, weights, least, most)
+        assert all(least[n] - 1e-9 <= parts[n] <= most[n] + 1e-9 for n in names)
+        room = sum(most[n] if weights[n] else least[n] for n in names)
+        assert sum(parts.values()) == pytest.approx(min(max(total, sum(least.values())), room))
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     rng = random.Random(1)

@@ -29,6 +29,12 @@ def test_sum_is_free_of_order_and_can_be_edited():
     assert ms.deleted(whole, parts[:1]) != whole
 
 
+def test_repeated_paragraphs_never_cancel_out():
+    empty, a, b = ms.total([]).tobytes(), ms.total([b"a."] * (1 << 16)).tobytes(), ms.total([b"b."] * (1 << 16)).tobytes()
+    assert len({empty, a, b}) == 3
+    assert ms.total([b"a."] * (1 << 15)).tobytes() != ms.total([b"b."] * (1 << 15)).tobytes()
+
+
 def test_likeness_is_the_shared_part(spark):
     rng = random.Random(3)
     text = made_text(rng, 200)

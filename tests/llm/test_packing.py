@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from basketcast.llm import packing
 from basketcast.llm.tokens import read_ranks, token_ids
 
-ODD_TEXTS = [None, "", " ", "  two  blanks \n\n end ", "it's don't WE'LL", "<|endoftext|> x", "naïve ß 漢字 🙂 1234567", "a b   c\x1cd", "tail  \t"]
+ODD_TEXTS = [None, "", " ", "  two  blanks \n\n end ", "it's don't WE'LL", "<|endoftext|> x", "a <|endoftext|> b", "<|endoftext|><|endoftext",  "naïve ß 漢字 🙂 1234567", "a b   c\x1cd", "tail  \t"]
 
 
 def own_ids(tokenizer, text):
@@ -22,9 +22,7 @@ def own_ids(tokenizer, text):
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_ids_equal_those_of_the_tokenizer_file(tokenizer):
