@@ -4,9 +4,11 @@ Known shapes are assignments to a secret's name, access keys and long hex
 numbers. Beside them, every long run of letters and digits is a candidate: a
 window slides over it, and the Shannon entropy of its characters follows from
 the counts of the one that goes out and the one that comes in. A run is a secret
-if a window's entropy reaches the bound of its character class. Runs that an
-allow-list knows are passed over; the list never touches the known shapes. Where
-a known shape covers part of a run, what is left on either side is a run too.
+if a window's entropy reaches the bound of its character class and, but for hex
+numbers, small letters, capitals and digits take turns as they don't in words,
+names and paths. Runs that an allow-list knows are passed over; the list never
+touches the known shapes. Where a known shape or a placeholder word covers part of
+a run, what is left on either side is a run too.
 
 Everything is built from DataFrame functions. A text without a candidate costs
 a few pattern searches and nothing more.
@@ -39,13 +41,13 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 PART = r"(?=(.{20,400})).{1,381}"
 #: Character classes from narrow to wide, and the bits per character that make a window of one a secret.
 CLASSES = {r"^[0-9a-fA-F]+$": 3.2, r"[0-9]": 3.8, r"[a-z].*[A-Z]|[A-Z].*[a-z]": 4.0}
-#: Numbers, words joined by marks, ids in the usual five groups, runs of one alphabet's order, placeholders.
-ALLOWED = (
-    r"^[0-9+/_=-]+$",
-    r"^[A-Za-z]?[a-z]*([+/_=-]+[A-Za-z]?[a-z]*)*$",
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"(?i)abcdefgh|01234567|example|placeholder|changeme|xxxxxx",
-)
+#: A letter after a digit, or a capital after a small letter, three times close together.
+TURN = r"(?:[0-9][A-Za-z]|[a-z][A-Z])"
+MIXED = f"{TURN}.{{0,8}}?{TURN}.{{0,8}}?{TURN}"
+#: Numbers, and ids in the usual five groups.
+ALLOWED = (r"^[0-9+/_=-]+$", r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$")
+#: Words that stand for a secret, and runs of one alphabet's order.
+PLACEHOLDERS = ("example", "placeholder", "changeme", "xxxxxx", "abcdefgh", "01234567")
 HIDDEN = "[secret]"
 
 
@@ -104,14 +106,23 @@ def highest_entropy(run: Column) -> Column:
 
 
 def _is_random(run: Column, allowed: Sequence[str]) -> Column:
-    """Whether a run reaches the bound of the first character class that it belongs to."""
+    """Whether a window of a run reaches the bound of the first character class that the run belongs to."""
     bound = F.lit(None).cast("double")
     for pattern, bits in reversed(CLASSES.items()):
         bound = F.when(run.rlike(pattern), bits).otherwise(bound)
-    known = F.lit(False)
+    passed = bound.isNull() | ~(run.rlike(next(iter(CLASSES))) | run.rlike(MIXED))
     for pattern in allowed:
-        known = known | run.rlike(pattern)
-    return F.when(known | bound.isNull(), False).otherwise(highest_entropy(run) >= bound)
+        passed = passed | run.rlike(pattern)
+    parts = F.regexp_extract_all(run, F.lit(PART), F.lit(1))
+    return F.when(passed, False).otherwise(F.exists(parts, lambda part: highest_entropy(part) >= bound))
+
+
+def _without_placeholders(text: Column) -> Column:
+    """The text with blanks in the place of placeholder words, where it has a candidate at all."""
+    left = text
+    for word in PLACEHOLDERS:
+        left = F.regexp_replace(left, f"(?i){word}", " " * len(word))
+    return F.when(text.rlike(CANDIDATE) & text.rlike("(?i)" + "|".join(PLACEHOLDERS)), left).otherwise(text)
 
 
 def find_secrets(docs: DataFrame, into: str = "secrets", allowed: Sequence[str] = ALLOWED) -> DataFrame:
@@ -131,13 +142,14 @@ def find_secrets(docs: DataFrame, into: str = "secrets", allowed: Sequence[str]
     long_enough = F.filter(F.col(f"{into}.assign"), lambda x: F.length(F.regexp_extract(x["m"], SHAPES["assign"], 1)) >= SHORTEST_VALUE)
     known = F.array_sort(F.concat(marked("assign", long_enough), marked("access", F.col(f"{into}.access")), marked("hex", F.col(f"{into}.hex"))))
     left, runs = F.col(f"{into}.left"), F.col(f"{into}.runs")
-    random = F.filter(_places(left, CANDIDATE, runs), lambda x: F.exists(F.regexp_extract_all(x["m"], F.lit(PART), F.lit(1)), lambda part: _is_random(part, allowed)))
+    random = F.filter(_places(left, CANDIDATE, runs), lambda x: _is_random(x["m"], allowed))
     both = F.array_sort(F.concat(F.col(f"{into}.known"), marked(RANDOM, random)))
     return (
         docs.withColumn(into, matched)
         .withColumn(into, places)
         .withColumn(into, F.struct(known.alias("known")))
         .withColumn(into, F.struct(F.col(f"{into}.known").alias("known"), _blanked(text, F.col(f"{into}.known")).alias("left")))
+        .withColumn(into, F.struct(F.col(f"{into}.known").alias("known"), _without_placeholders(left).alias("left")))
         .withColumn(into, F.struct(F.col(f"{into}.known").alias("known"), left.alias("left"), F.regexp_extract_all(left, F.lit(CANDIDATE), F.lit(0)).alias("runs")))
         .withColumn(into, F.transform(both, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))))
     )

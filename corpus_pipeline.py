@@ -9,14 +9,16 @@ stage at most:
 3. secrets: every secret in a text is replaced by a mark;
 4. mixing: documents are repeated until every language of every domain has its
    weight;
-5. packing: texts become pieces of token sequences.
+5. packing: texts become pieces of token sequences, each with its token ids.
 
-All stages but the last return the columns of the documents.
+All stages but the last return the columns of the documents. The pieces of a
+document that was drawn more than once are told apart by ``epoch``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from basketcast.llm import mixing, packing, secrets, simhash, toxicity
 from basketcast.llm.tokens import read_ranks
@@ -38,11 +40,14 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return mixing.mix_corpus(docs).drop("epoch")
+    drawn = "epoch_of_" + "_".join(docs.columns)
+    return mixing.mix_corpus(docs, into=drawn).drop(drawn)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.pack_texts(docs, read_ranks())
+    pieces = packing.pack_texts(docs, read_ranks(), with_ids=True)
+    draws = Window.partitionBy("doc_id", "piece", "ids_crc32").orderBy("sequence_id", "offset")
+    return pieces.withColumn("epoch", F.row_number().over(draws) - 1)
 
 
 STAGES = [

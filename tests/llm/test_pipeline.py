@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from basketcast.llm.tokens import encoding, read_ranks
+
 corpus_pipeline = pytest.importorskip("corpus_pipeline")
 
 
@@ -23,6 +25,17 @@ def test_each_stage_returns_documents_and_the_last_packs_them(spark, odd_dir):
     assert {r[0] for r in pieces.select("doc_id").distinct().collect()} == {r[0] for r in docs.select("doc_id").distinct().collect()}
 
 
+def test_pieces_decode_to_the_text_of_every_draw(spark):
+    texts = {1: "One text. " * 1500, 2: "ß 🙂", 3: None}
+    docs = spark.createDataFrame([(i, t) for i, t in texts.items()] + [(2, texts[2])], "doc_id long, text string")
+    found = {}
+    for r in sorted(corpus_pipeline.pack_sequences(spark, docs, "").collect(), key=lambda r: (r["doc_id"], r["epoch"], r["piece"])):
+        assert len(r["ids"]) == r["length"]
+        found[r["doc_id"], r["epoch"]] = found.get((r["doc_id"], r["epoch"]), []) + r["ids"]
+    decode = encoding(read_ranks()).decode
+    assert {k: decode(ids[:-1]) for k, ids in found.items()} == {(1, 0): texts[1], (2, 0): texts[2], (2, 1): texts[2], (3, 0): ""}
+
+
 def test_run_packs_into_nearly_full_sequences(spark, small_dir):
     packed = corpus_pipeline.run(spark, small_dir)
     fill = packed.selectExpr("sum(length) / 2048 / count(DISTINCT sequence_id)").first()[0]
