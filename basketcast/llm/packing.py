@@ -4,7 +4,8 @@ Only how many pieces there are of each length is planned: best fit, longest
 first, over counts, never over documents. The plan is a short list of runs of
 slots (at most a few for each pair of lengths, whatever the number of
 documents); every piece then takes the slot that its rank within its length
-points to, by a join.
+points to, by a join. Tasks number their pieces of each length as they cut them,
+so a rank takes no sorting, only the counts of the tasks before.
 
 Edge cases: a null or empty text is one separator token; rows repeated in full
 are packed as often as they occur; an empty table gives an empty result;
@@ -19,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -28,9 +30,7 @@ from basketcast.session import new_run_dir
 
 LENGTH = 2048
 SEPARATOR = 0
-#: Pieces ranked together in one task.
-RANKED = 50_000
-PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, draw bigint, task int, nth bigint"
 
 
 class Slots(NamedTuple):
@@ -77,10 +77,15 @@ def token_pieces(docs: DataFrame, ranks: bytes, length: int = LENGTH, with_ids:
     """The token pieces of every document: its ids, a separator, cut only where longer than ``length``.
 
     A cut document's first piece takes what isn't a multiple of ``length``.
-    Returns doc_id, piece, start, length, ids_crc32 and, if asked for, the ids.
+    Returns doc_id, piece, start, length, ids_crc32, the number ``draw`` that the
+    pieces of one row share, the task and the piece's place among the task's
+    pieces of its length, and, if asked for, the ids. Write the pieces before use,
+    so that the numbers stay as they are.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
+        draw, seen = task << 33, [0] * (length + 1)
         for batch in batches:
             rows: list[tuple] = []
             texts = batch.column(1)
@@ -90,40 +95,41 @@ def token_pieces(docs: DataFrame, ranks: bytes, length: int = LENGTH, with_ids:
                 start = 0
                 for piece, end in enumerate(ends):
                     own = ids[start:end]
-                    rows.append((doc_id, piece, start, end - start, zlib.crc32(own.tobytes()), own if with_ids else None))
+                    size = end - start
+                    rows.append((doc_id, piece, start, size, zlib.crc32(own.tobytes()), draw, task, seen[size], own.astype(np.int32) if with_ids else None))
+                    seen[size] += 1
                     start = end
-            columns = list(zip(*rows)) or [()] * 6
-            arrays = [pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())))]
-            yield pa.RecordBatch.from_arrays(arrays[: 5 + with_ids], ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + with_ids])
+                draw += 1
+            names = [column.split()[0] for column in PIECES.split(", ")] + ["ids"] * with_ids
+            types = (pa.int64(), pa.int32(), *[pa.int64()] * 4, pa.int32(), pa.int64(), pa.list_(pa.int32()))
+            columns = list(zip(*rows)) or [()] * 9
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t, _ in zip(columns, types, names)], names)
 
-    return docs.select("doc_id", "text").mapInArrow(cut, PIECES + ", ids array<bigint>" * with_ids)
+    return docs.select("doc_id", "text").mapInArrow(cut, PIECES + ", ids array<int>" * with_ids)
 
 
 def pack(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Give every piece a ``sequence_id`` and an ``offset`` in it; all columns are kept.
+    """Give every piece of ``token_pieces`` a ``sequence_id`` and an ``offset`` in it.
 
-    ``pieces`` is read several times, so it should be a written table. The
-    driver sees one count for each length, at most ``length`` rows.
+    ``pieces`` must be a written table. The driver sees one count for each
+    length, at most ``length`` rows.
     """
     spark = pieces.sparkSession
     counts = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}
     plan = plan_slots(counts, length)
     columns = [pa.array(x, pa.int64()) for x in zip(*plan)] or [pa.array([], pa.int64())] * 6
     slots = spark.createDataFrame(pa.table(columns, names=[f"_{x}" for x in Slots._fields]))
-    # Rank within a length: by parts of about RANKED pieces, each after the parts before it.
-    parts = max(counts.values(), default=0) // RANKED + 1
-    order = ["doc_id", "piece", "ids_crc32"]
-    dealt = pieces.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(parts)))
-    before = W.partitionBy("length").orderBy("_part").rowsBetween(W.unboundedPreceding, -1)
-    sizes = dealt.groupBy("length", "_part").count()
-    offsets = sizes.select("length", "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
-    own = F.row_number().over(W.partitionBy("length", "_part").orderBy(*order))
-    ranked = dealt.withColumn("_own", own).join(offsets, ["length", "_part"]).withColumn("_rank", F.col("_own") - 1 + F.col("_before"))
+    before = W.partitionBy("length").orderBy("task").rowsBetween(W.unboundedPreceding, -1)
+    sizes = pieces.groupBy("length", "task").count()
+    offsets = sizes.select("length", "task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    path = new_run_dir(spark, "piece-ranks")
+    offsets.write.parquet(path)
+    ranked = pieces.join(spark.read.parquet(path), ["length", "task"]).withColumn("_rank", F.col("nth") + F.col("_before"))
     fits = (F.col("length") == F.col("_size")) & (F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_first") + F.col("_count"))
     place = F.col("_rank") - F.col("_first")
     placed = ranked.join(F.broadcast(slots), fits)
     return placed.select(
-        *pieces.columns,
+        *[c for c in pieces.columns if c not in ("task", "nth")],
         (F.col("_sequence") + F.floor(place / F.col("_each"))).cast("long").alias("sequence_id"),
         (F.col("_at") + place % F.col("_each") * F.col("length")).cast("long").alias("offset"),
     )

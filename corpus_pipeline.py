@@ -12,13 +12,12 @@ stage at most:
 5. packing: texts become pieces of token sequences, each with its token ids.
 
 All stages but the last return the columns of the documents. The pieces of a
-document that was drawn more than once are told apart by ``epoch``.
+document that was drawn more than once are told apart by ``draw``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from basketcast.llm import mixing, packing, secrets, simhash, toxicity
 from basketcast.llm.tokens import read_ranks
@@ -45,9 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    pieces = packing.pack_texts(docs, read_ranks(), with_ids=True)
-    draws = Window.partitionBy("doc_id", "piece", "ids_crc32").orderBy("sequence_id", "offset")
-    return pieces.withColumn("epoch", F.row_number().over(draws) - 1)
+    return packing.pack_texts(docs, read_ranks(), with_ids=True)
 
 
 STAGES = [

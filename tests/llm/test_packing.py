@@ -67,12 +67,11 @@ def test_plan_fills_sequences_like_best_fit_over_single_pieces():
         assert check_layout(rows, length) == len(free)
 
 
-def test_packs_odd_and_repeated_rows(spark, tokenizer, monkeypatch):
-    monkeypatch.setattr(packing, "RANKED", 3)
+def test_packs_odd_and_repeated_rows(spark, tokenizer):
     long_text = "many words in one text " * 40
     texts = [*ODD_TEXTS, long_text, "short", "short"]
     data = [(i, t, "x") for i, t in enumerate(texts)] + [(1, "", "x"), (None, "no id", None)]
-    docs = spark.createDataFrame(data, "doc_id long, text string, length string")
+    docs = spark.createDataFrame(data, "doc_id long, text string, length string").repartition(5)
     rows = packing.pack_texts(docs, read_ranks(), 64, with_ids=True).collect()
     check_layout(rows, 64)
     assert sum(r["length"] for r in rows) == sum(len(own_ids(tokenizer, t)) + 1 for _, t, _ in data)

@@ -29,11 +29,11 @@ def test_pieces_decode_to_the_text_of_every_draw(spark):
     texts = {1: "One text. " * 1500, 2: "ß 🙂", 3: None}
     docs = spark.createDataFrame([(i, t) for i, t in texts.items()] + [(2, texts[2])], "doc_id long, text string")
     found = {}
-    for r in sorted(corpus_pipeline.pack_sequences(spark, docs, "").collect(), key=lambda r: (r["doc_id"], r["epoch"], r["piece"])):
+    for r in sorted(corpus_pipeline.pack_sequences(spark, docs, "").collect(), key=lambda r: (r["draw"], r["piece"])):
         assert len(r["ids"]) == r["length"]
-        found[r["doc_id"], r["epoch"]] = found.get((r["doc_id"], r["epoch"]), []) + r["ids"]
+        found[r["doc_id"], r["draw"]] = found.get((r["doc_id"], r["draw"]), []) + r["ids"]
     decode = encoding(read_ranks()).decode
-    assert {k: decode(ids[:-1]) for k, ids in found.items()} == {(1, 0): texts[1], (2, 0): texts[2], (2, 1): texts[2], (3, 0): ""}
+    assert sorted((doc_id, decode(ids[:-1])) for (doc_id, _), ids in found.items()) == [(1, texts[1]), (2, texts[2]), (2, texts[2]), (3, "")]
 
 
 def test_run_packs_into_nearly_full_sequences(spark, small_dir):
