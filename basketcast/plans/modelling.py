@@ -47,8 +47,10 @@ def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled_split(run: PropensityRun) -> DataFrame:
-    cfg = run.config
-    return split_rows(run.labels.select(PERSON, "label"), PERSON, "label", cfg.test_fraction, cfg.seed)
+    cfg, spark = run.config, run.sources.customers.sparkSession
+    # The split reads the labels several times, so they are written once.
+    labels = write_table(run.labels.select(PERSON, "label"), f"{output_dir(spark, 'split')}/labels")
+    return split_rows(labels, PERSON, "label", cfg.test_fraction, cfg.seed)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
