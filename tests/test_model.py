@@ -148,3 +148,22 @@ def test_whole_job_for_another_category_and_horizon(spark, small_dir):
     ordered = run.person_orders.select("customer_unique_id").distinct()
     assert scored == {r[0] for r in ordered.collect()}
     assert len(scored) < row.persons
+
+
+def test_split_reports_equal_counts_over_the_split(spark, medium_dir):
+    rows = modelling.stratified_split(spark, medium_dir).collect()
+    for report in modelling.split_summary(spark, medium_dir).collect():
+        own = [r["label"] for r in rows if r["split"] == report["split"]]
+        assert (report["rows"], report["positives"]) == (len(own), sum(own))
+        assert report["positive_rate"] == pytest.approx(sum(own) / len(own))
+        assert report["features"] == modelling.model_matrix(spark, medium_dir).count()
+    train = [r["label"] for r in rows if r["split"] == "train"]
+    weight = modelling.class_weight(spark, medium_dir).first()
+    assert tuple(weight)[:2] == (train.count(0), train.count(1))
+    assert weight["positive_weight"] == pytest.approx(train.count(0) / train.count(1))
+
+
+def test_top_features_are_the_most_used_ones(spark):
+    counts = [("b", 5), ("a", 5), ("c", 9), ("d", 0)]
+    top = modelling._top(spark.createDataFrame(counts, "feature string, importance long"), 3)
+    assert sorted(map(tuple, top.collect())) == [(1, "c", 9), (2, "a", 5), (3, "b", 5)]
