@@ -30,6 +30,8 @@ from basketcast.session import ensure_checkpoint_dir
 from basketcast.sources.tables import TABLE_NAMES
 
 PERSON = "customer_unique_id"
+#: Boosting rounds whose ROC AUC is computed together.
+ROUNDS_TOGETHER = 10
 LABEL_TABLES = ["customers", "purchase_orders", "order_items", "products", "category_translation"]
 
 
@@ -124,6 +126,26 @@ def encoded_split(run: PropensityRun, spark: SparkSession, out: str, with_histor
     return split, names, levels
 
 
+def stop_early(margins: DataFrame, rounds: int, patience: int, block: int = ROUNDS_TOGETHER) -> tuple[list[tuple[int, float | None]], int, int]:
+    """(round, ROC AUC) of the rounds looked at, the best round and the last one before patience ran out.
+
+    ``margins`` holds each row's margin after every round, a written table. Rounds
+    are evaluated a block at a time, and no further block than patience takes.
+    """
+    table: list[tuple[int, float | None]] = []
+    best = last = 0
+    for start in range(0, rounds, block):
+        own = F.posexplode(F.slice("margins", start + 1, block)).alias("_at", "_margin")
+        scores = margins.select("label", own).select(
+            "label", (F.col("_at") + start + 1).cast("int").alias("round"), mdl.probability(F.col("_margin")).alias("score")
+        )
+        table += sorted((r["round"], r["roc_auc"]) for r in met.roc_auc(scores, by=["round"]).collect())
+        best, last = mdl.choose_round(table, patience)
+        if last - best >= patience:
+            break
+    return table, best, last
+
+
 def train(run: PropensityRun, spark: SparkSession, with_history: bool = False) -> TrainedModel:
     """Encode, split, fit, save and choose the round count by validation AUC.
 
@@ -151,15 +173,9 @@ def train(run: PropensityRun, spark: SparkSession, with_history: bool = False) -
     nodes = mdl.tree_nodes(spark, f"{out}/gbt")
     trees = mdl.load_trees(nodes, rounds)
     test = split.where(F.col("split") == "test")
-    staged = mdl.staged_margins(test, len(names), trees, weights, keep=[PERSON, "label"])
-    per_round = staged.select("label", F.posexplode("margins").alias("_pos", "_margin")).select(
-        "label", (F.col("_pos") + 1).cast("int").alias("round"), mdl.probability(F.col("_margin")).alias("score")
-    )
-    aucs = write_table(
-        met.roc_auc(per_round, by=["round"]).select("round", "roc_auc"), f"{out}/auc_by_round"
-    )
-    table = [(r["round"], r["roc_auc"]) for r in aucs.collect()]
-    best, last = mdl.choose_round(table, cfg.patience)
+    margins = write_table(mdl.staged_margins(test, len(names), trees, weights, keep=[PERSON, "label"]), f"{out}/test_margins")
+    table, best, last = stop_early(margins, rounds, cfg.patience)
+    spark.createDataFrame(table, "round INT, roc_auc DOUBLE").write.parquet(f"{out}/auc_by_round")
     best_auc = dict(table)[best]
     trained = TrainedModel(
         model_dir=out,

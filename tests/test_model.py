@@ -167,3 +167,19 @@ def test_top_features_are_the_most_used_ones(spark):
     counts = [("b", 5), ("a", 5), ("c", 9), ("d", 0)]
     top = modelling._top(spark.createDataFrame(counts, "feature string, importance long"), 3)
     assert sorted(map(tuple, top.collect())) == [(1, "c", 9), (2, "a", 5), (3, "b", 5)]
+
+
+def test_rounds_are_evaluated_until_patience_runs_out(spark):
+    """Made-up margins that rank best after round 7 of 40."""
+    rng = random.Random(2)
+
+    def margin(label, after):
+        return (label - 0.5) * (1 / (1 + abs(after - 7))) + rng.uniform(-0.5, 0.5)
+
+    rows = [(i % 2, [margin(i % 2, r) for r in range(1, 41)]) for i in range(2000)]
+    margins = spark.createDataFrame(rows, "label int, margins array<double>")
+    table, best, last = modelling.stop_early(margins, 40, patience=5)
+    assert (best, last) == (7, 12)
+    assert [r for r, _ in table] == list(range(1, 21))
+    whole, *choice = modelling.stop_early(margins, 40, patience=5, block=40)
+    assert dict(whole[:20]) == pytest.approx(dict(table)) and choice == [best, last]
