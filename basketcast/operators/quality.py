@@ -15,13 +15,16 @@ def unmatched_reference_count(
 
     The target keys are reduced to distinct values and joined with a marker,
     so each checked row is counted once however many targets share its key.
+    Rows are counted per key before the join, so a key that many rows share
+    adds one row to it.
     """
     marks = targets.select(F.col(target_key).alias("_k")).distinct().withColumn("_hit", F.lit(1))
-    joined = rows.select(F.col(key).alias("_k")).join(marks, "_k", "left")
+    counts = rows.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_rows"))
+    joined = counts.join(marks, "_k", "left")
     return joined.agg(
         F.lit(check_name).alias("check_name"),
-        F.count(F.lit(1)).cast("bigint").alias("rows_checked"),
-        F.count_if(F.col("_hit").isNull()).cast("bigint").alias("rows_failing"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows_checked"),
+        F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("_rows"))), F.lit(0)).cast("bigint").alias("rows_failing"),
     )
 
 

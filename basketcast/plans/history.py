@@ -74,11 +74,13 @@ def rfm_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     run = open_run(spark, data_dir, tables=RFM_TABLES)
     measures = {"recency": -F.col("recency"), "frequency": F.col("frequency"), "monetary": F.col("monetary")}
     values = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), v.cast("double").alias("score")) for m, v in measures.items()]))
-    path = f"{output_dir(spark, 'rfm-values')}/values"
-    long = write_table(run.spend_block.select(PERSON, values.alias("v")).select(PERSON, "v.*"), path)
+    out = output_dir(spark, "rfm-values")
+    long = write_table(run.spend_block.select(PERSON, values.alias("v")).select(PERSON, "v.*"), f"{out}/values")
     below = with_counts_below(score_counts(long.withColumn("label", F.lit(1)), by=["measure"]), by=["measure"])
     rank = (1 + F.floor(5 * F.col("pos_below") / F.col("P"))).cast("int").alias("rank")
-    ranked = long.join(below.select("measure", "score", rank), ["measure", "score"])
+    # Most persons share a frequency; with the ranks written, Spark can split or broadcast them.
+    ranks = write_table(below.select("measure", "score", rank), f"{out}/ranks")
+    ranked = long.join(ranks, ["measure", "score"])
     return ranked.groupBy(PERSON).agg(*[F.max(F.when(F.col("measure") == m, F.col("rank"))).alias(f"{m}_rank") for m in measures])
 
 
