@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcasts and a skew-safe lookup join."""
+"""Size-checked broadcasts."""
 
 from __future__ import annotations
 
@@ -21,54 +21,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_DIMENSION_ROWS) -> D
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
-
-
-def hot_keys(fact: DataFrame, key: str, min_share: float, min_rows: int) -> list:
-    """Keys carrying at least ``min_share`` of ``fact``'s rows and at least ``min_rows`` rows.
-
-    At most ``1 / min_share`` keys can qualify, so the list is bounded whatever
-    the data.  Counting is a grouped aggregation with map-side combining: a
-    hot key is reduced to one partial count per task before the shuffle.
-    """
-    counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = fact.select(F.count(F.lit(1))).scalar()
-    cap = int(1 / min_share) + 1
-    rows = (
-        counts.where((F.col("_rows") >= total * F.lit(min_share)) & (F.col("_rows") >= F.lit(min_rows)))
-        .select(key)
-        .limit(cap)
-        .collect()
-    )
-    return [r[0] for r in rows if r[0] is not None]
-
-
-def skew_safe_lookup(
-    fact: DataFrame,
-    dim: DataFrame,
-    key: str,
-    how: str = "left",
-    min_share: float = 0.001,
-    min_rows: int = 1_000_000,
-    salt_buckets: int = 64,
-) -> DataFrame:
-    """Join ``fact`` to a dimension keyed by unique ``key``, spreading hot keys.
-
-    Rows of a hot key (see ``hot_keys``) get a salt from a hash of the whole
-    row, and only the dimension rows of hot keys are replicated once per salt
-    value (at most ``salt_buckets / min_share`` extra rows).  A key holding a
-    third of all facts is thus spread over ``salt_buckets`` tasks instead of
-    one, while cold keys join as usual.  Identical rows get the same salt, so
-    the result does not depend on partitioning or retries.
-    """
-    hot = hot_keys(fact, key, min_share, min_rows)
-    if not hot:
-        return fact.join(dim, key, how)
-    is_hot = F.col(key).isin(hot)
-    salted_fact = fact.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns]), F.lit(salt_buckets))).otherwise(F.lit(0))
-    )
-    salted_dim = dim.withColumn(
-        "_salt",
-        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))),
-    )
-    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.functions.times import invalid_time_reason, parse_purchase_time
-from basketcast.operators.joins import broadcast_if_small, skew_safe_lookup
+from basketcast.operators.joins import broadcast_if_small
 
 
 def translate_categories(products: DataFrame, translation: DataFrame) -> DataFrame:
@@ -36,14 +36,13 @@ def enrich_items(items: DataFrame, products: DataFrame, translation: DataFrame)
     """Every order line, repeats kept, with its product's English category.
 
     The category is null when the product is unknown or its category is null
-    or untranslated.  One product may carry a large share of all lines, so the
-    join on ``product_id`` spreads the lines of such hot products over many
-    tasks (``skew_safe_lookup``); product ids are unique in ``products``.
+    or untranslated.  One product may carry a large share of all lines.  Product
+    ids are unique in ``products`` and neither side of the join is aggregated,
+    so adaptive execution can split such a product's lines over many tasks and
+    the lines are read once.
     """
     cats = product_categories(products, translation)
-    joined = skew_safe_lookup(items, cats, "product_id", "left")
-    front = [c for c in items.columns]
-    return joined.select(*front, "category_english")
+    return items.join(cats, "product_id", "left").select(*items.columns, "category_english")
 
 
 def with_purchase_ts(orders: DataFrame) -> DataFrame:

@@ -412,8 +412,9 @@ def score_sources(
     The held-out metrics are written next to the scores.
     """
     run = open_run(spark, data_dir, config, fmt=fmt)
-    tm = train(run, spark)
     out = output_dir(spark, "scored-sources")
+    run.feature_table = write_table(run.feature_table, f"{out}/feature_table")
+    tm = train(run, spark)
     scores = write_table(_scores(spark, tm, tm.frame(spark), [PERSON, "label", "split"]), f"{out}/scores")
     _evaluation(spark, tm, scores.where(F.col("split") == "test")).write.parquet(f"{out}/metrics")
     columns = ["label", "customer_state", "frequency", "monetary", "payment_value_sum", "review_count"]
@@ -429,9 +430,9 @@ def propensity_by_setting(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for category, days in SETTINGS:
         run = open_run(spark, data_dir, replace(DEFAULT_CONFIG, target_category=category, prediction_days=days))
-        tm = train(run, spark)
         out = output_dir(spark, "setting")
-        features = write_table(run.feature_table, f"{out}/feature_table")
+        run.feature_table = features = write_table(run.feature_table, f"{out}/feature_table")
+        tm = train(run, spark)
         test = tm.frame(spark).where(F.col("split") == "test")
         scored = write_table(_scores(spark, tm, test, [PERSON, "label"]), f"{out}/scores")
         persons = features.agg(

@@ -1,21 +1,36 @@
-"""The skew-safe lookup join gives the plain join's rows."""
+"""Order lines find their product's category, however many lines one product has."""
 
 from __future__ import annotations
 
-from basketcast.operators.joins import hot_keys, skew_safe_lookup
+from basketcast.operators.prepare import enrich_items
 
+SPLIT_EARLY = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "40KB",
+}
 
-def test_salted_lookup_equals_plain_join(spark):
-    # Made-up lines: product "hot" holds most of them, "gone" is not in the dimension.
-    lines = [(f"o{i}", 1, "hot" if i % 4 else f"p{i % 7}", i) for i in range(400)]
+
+def test_lines_of_a_hot_product_are_split_over_tasks(spark):
+    # Made-up lines: product "hot" holds most of them, "gone" is not in the product table.
+    lines = [(f"o{i * 7919}", 1, "hot" if i % 8 else f"p{i % 70}", i) for i in range(60_000)]
     lines += [("x1", 1, "gone", 1), ("x1", 1, "gone", 1), ("x2", 1, None, 2)]
-    fact = spark.createDataFrame(lines, "order_id STRING, item INT, product_id STRING, price INT")
-    dim = spark.createDataFrame(
-        [("hot", "a"), ("p0", "b"), ("p1", None), ("p2", "c"), ("p3", "d"), ("p4", "e"), ("p5", "f"), ("p6", "g")],
-        "product_id STRING, category STRING",
-    )
-    assert hot_keys(fact, "product_id", 0.1, 10) == ["hot"]
-    salted = skew_safe_lookup(fact, dim, "product_id", "left", min_share=0.1, min_rows=10, salt_buckets=8)
-    plain = fact.join(dim, "product_id", "left")
-    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
-    assert salted.columns == plain.columns
+    items = spark.createDataFrame(lines, "order_id STRING, item INT, product_id STRING, price INT").repartition(8)
+    named = {"hot": "a", "p0": "b", "p2": None} | {f"p{i}": "c" for i in range(4, 70, 2)}
+    products = spark.createDataFrame(list(named.items()), "product_id STRING, product_category_name STRING")
+    names = spark.createDataFrame([("a", "A"), ("b", "B")], "product_category_name STRING, product_category_name_english STRING")
+    before = {k: spark.conf.get(k, None) for k in SPLIT_EARLY}
+    try:
+        for k, v in SPLIT_EARLY.items():
+            spark.conf.set(k, v)
+        found = enrich_items(items, products, names)
+        rows = found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert "skew=true" in plan
+    english = {"a": "A", "b": "B"}
+    expected = [(*line, english.get(named.get(line[2]))) for line in lines]
+    assert sorted(map(tuple, rows), key=repr) == sorted(expected, key=repr)
