@@ -13,16 +13,19 @@ Equal suffix beginnings are found by induced sorting, from few suffixes to all:
    repeats if the common prefix reaches its length.
 
 Spark's own sort, which spills to disk and merges by priority queues, brings the
-shards in order, so a shard may be larger than memory. Where one sample has more
-different surroundings than a task should hold, their strings are counted instead.
+shards in order, so a table of shards may be larger than memory. Where one sample has
+more different surroundings than a task should hold, the same is done again for
+halves of their strings, which have more bytes in common than the sample.
 
 Edge cases: a null text is empty; shorter texts have no repeats; rows repeated in
-full repeat each other; ids may be null or repeated; further columns are kept.
+full repeat each other; ids may be null or repeated; an empty table gives an empty
+one; further columns are kept, but one named like the added column is replaced.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -173,19 +176,55 @@ def _surroundings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], ["row", "first", "at", "key", "text"])
 
 
-def _sort_open(items: DataFrame, length: int) -> DataFrame:
-    """Runs of repeated starts among (row, first, at, key, text), a written table."""
-    sizes = items.groupBy("key").count().where("count > 1")
-    sized = items.join(sizes, "key")
-    few = sized.where(F.col("count") <= SHARD)
-    sharded = few.repartition("key").sortWithinPartitions("key", F.expr("substring(text, at + 1)"))
-    runs = sharded.mapInArrow(lambda b: _settle(b, length), "row bigint, first bigint, last bigint")
-    # Too many for one shard: their strings are counted, with partial counts where they lie.
-    each = F.explode(F.sequence(F.lit(0), F.octet_length("text") - length))
-    strings = sized.where(F.col("count") > SHARD).select("row", "first", "key", "text", each.alias("i"))
-    named = strings.select("row", (F.col("first") + F.col("i")).alias("first"), F.xxhash64("key", F.expr(f"substring(text, i + 1, {length})")).alias("name"))
-    often = named.groupBy("name").count().where("count > 1").select("name")
-    return runs.union(named.join(often, "name").select("row", "first", F.col("first").alias("last")))
+def _halves(items: DataFrame, length: int) -> DataFrame:
+    """Each item as two at most: its strings that start near the sample, and those that start further left.
+
+    ``low`` and ``high`` bound how far left of the sample an item's strings start.
+    The closer they are, the more bytes all such strings share; these are the key.
+    """
+    bounds = F.expr("array(struct(low, (low + high) DIV 2 AS high), struct((low + high) DIV 2 + 1 AS low, high))")
+    halves = items.select("row", "first", "at", "text", F.inline(bounds))
+    near, far = f"greatest(low, at + {length} - octet_length(text))", "least(high, at)"
+    return halves.where(f"{near} <= {far}").selectExpr(
+        "row",
+        f"first + at - {far} AS first",
+        f"{far} AS at",
+        f"concat(CAST(lpad(low, 9, '0') AS binary), substring(text, int(at - low + 1), int({length} + low - high))) AS key",
+        f"substring(text, int(at - {far} + 1), int({far} - {near} + {length})) AS text",
+        "low",
+        "high",
+    )
+
+
+def _sort_open(items: DataFrame, length: int, folder: str) -> DataFrame:
+    """Runs of repeated starts among (row, first, at, key, text), a written table.
+
+    Items with the same key are sorted together. Where they are too many, their
+    strings are halved by their distance to the sample and told apart by all bytes
+    that they share, again and again; in the end a key is a whole string.
+    """
+    spark = items.sparkSession
+    items = items.selectExpr("*", "0L AS low", f"{length - SAMPLE}L AS high")
+    found: list[DataFrame] = []
+    while True:
+        turn = f"{folder}/turn-{len(found)}"
+        items.groupBy("key").count().where("count > 1").write.parquet(f"{turn}/sizes")
+        sizes = spark.read.parquet(f"{turn}/sizes")
+        few = items.join(sizes.where(F.col("count") <= SHARD), "key").select("row", "first", "at", "key", "text")
+        sharded = few.repartition("key").sortWithinPartitions("key", F.expr("substring(text, int(at + 1))"))
+        found.append(sharded.mapInArrow(lambda b: _settle(b, length), "row bigint, first bigint, last bigint"))
+        many = sizes.where(F.col("count") > SHARD)
+        if many.isEmpty():
+            return reduce(DataFrame.union, found)
+        _halves(items.join(many, "key"), length).write.parquet(f"{turn}/halves")
+        halves = spark.read.parquet(f"{turn}/halves")
+        # Items that are equal as a whole repeat; one of them is enough to sort the others against.
+        same = ["key", "at", "text", "low", "high"]
+        halves.groupBy(*same).agg(F.count("*").alias("n"), F.min(F.struct("row", "first")).alias("one")).write.parquet(f"{turn}/different")
+        different = spark.read.parquet(f"{turn}/different")
+        whole = halves.join(different.where("n > 1"), same, "left_semi")
+        found.append(whole.selectExpr("row", "first", f"first + octet_length(text) - {length} AS last"))
+        items = different.select("one.*", *same)
 
 
 def find_repeats(docs: DataFrame, length: int = LENGTH, into: str = "repeats") -> DataFrame:
@@ -209,9 +248,9 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, into: str = "repeats") -
     by_row = runs.groupBy("row").agg(F.collect_list(F.struct("first", "last", "at", "gram")).alias("runs"))
     items = texts.join(by_row, "row").mapInArrow(lambda b: _surroundings(b, length), "row bigint, first bigint, at bigint, key bigint, text binary")
     items.write.parquet(f"{folder}/open")
-    found = _sort_open(spark.read.parquet(f"{folder}/open"), length)
+    found = _sort_open(spark.read.parquet(f"{folder}/open"), length, folder)
     whole = shared.where("NOT open").union(unsure.where("n > 1").select(*shared.columns)).select("row", "first", "last")
-    ranges = whole.union(found).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias(into))
+    ranges = whole.union(found).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
     @F.arrow_udf("array<struct<start: bigint, end: bigint>>")
     def merged(ranges: pa.Array) -> pa.Array:
@@ -227,8 +266,9 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, into: str = "repeats") -
         return pa.array(out, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
 
     key = "row_" + "_".join(docs.columns)
-    joined = docs.withColumn(key, row).join(ranges.withColumnRenamed("row", key), key, "left")
-    return joined.select(*docs.columns, merged(into).alias(into))
+    joined = docs.withColumn(key, row).join(ranges.select(F.col("row").alias(key), F.col("runs").alias(f"{key}_runs")), key, "left")
+    kept = [c for c in docs.columns if c.lower() != into.lower()]
+    return joined.select(*kept, merged(f"{key}_runs").alias(into))
 
 
 def cut_repeats(text: Column | str, ranges: Column | str) -> Column:

@@ -76,3 +76,30 @@ def test_long_texts_are_sampled_in_parts():
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeats.find_repeats(docs).collect() == []
+
+
+def test_one_sample_in_many_surroundings_is_split_until_strings_are_whole(spark, monkeypatch):
+    """Made-up passages around one phrase: cut short, shared to the left, to the right, and on both sides."""
+    monkeypatch.setattr(repeats, "SHARD", 2)
+    rng = random.Random(8)
+
+    def noise(n):
+        return "".join(rng.choice("abcdefgh") for _ in range(n))
+
+    left, right = noise(90), noise(90)
+    texts = [noise(rng.randint(0, 40)) + left[rng.randint(0, 90) :] + "A PHRASE THAT MANY MADE-UP TEXTS SHARE" + right[: rng.randint(0, 90)] + noise(rng.randint(0, 40)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: [tuple(x) for x in r["repeats"]] for r in repeats.find_repeats(docs, 100).collect()}
+    assert [got[i] for i in range(len(texts))] == plain_ranges(texts, 100)
+
+
+def test_texts_over_a_mebibyte_and_a_column_of_the_same_name(spark):
+    """Made-up letters with one passage on both sides of the place where the long text is cut."""
+    rng = np.random.default_rng(5)
+    long = rng.integers(97, 123, repeats.PART + 9_000).astype(np.uint8).tobytes().decode()
+    passage = long[repeats.PART - 150 : repeats.PART + 250]
+    docs = spark.createDataFrame([(1, long, 7), (2, f"{passage}!", 8)], "doc_id long, text string, repeats int")
+    found = repeats.find_repeats(docs)
+    assert found.columns == ["doc_id", "text", "repeats"]
+    got = {r["doc_id"]: [tuple(x) for x in r["repeats"]] for r in found.collect()}
+    assert got == {1: [(repeats.PART - 150, repeats.PART + 250)], 2: [(0, 400)]}
