@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from basketcast.session import new_run_dir
 
 
-def _to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
+def _to_smallest(edges: DataFrame, larger_only: bool, path: str) -> DataFrame:
     """Link the neighbours of every node to the smallest among them and itself.
 
     With ``larger_only`` the neighbours above the node move, else those below
-    and the node. The smallest is found with partial sums and joined back, so no
-    node's neighbours are gathered in one place.
+    and the node. The smallest is found with partial sums, written to ``path`` and
+    joined back, so Spark can split the join where a node has many neighbours.
     """
     if larger_only:
         edges = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
+    least.write.parquet(path)
+    least = edges.sparkSession.read.parquet(path)
     moved = edges.where("b > a") if larger_only else edges
     linked = moved.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     if not larger_only:
@@ -46,4 +48,6 @@ def components(edges: DataFrame) -> DataFrame:
         if state == last or not state[0]:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
         last, turn = state, turn + 1
-        edges = _to_smallest(_to_smallest(edges, True), False)
+        larger = _to_smallest(edges, True, f"{folder}/{turn}-above")
+        larger.write.parquet(f"{folder}/{turn}-moved")
+        edges = _to_smallest(spark.read.parquet(f"{folder}/{turn}-moved"), False, f"{folder}/{turn}-below")

@@ -181,7 +181,10 @@ def near_groups(marks: DataFrame, distance: int = DISTANCE) -> DataFrame:
     links = dealt.mapInArrow(lambda batches: _links(batches, distance), "a bigint, b bigint")
     found = components(links)
     groups = nodes.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return marks.join(groups, "fingerprint").select(*marks.columns, "component_id")
+    # A written table on each side lets Spark split the documents of a common fingerprint.
+    path = new_run_dir(marks.sparkSession, "fingerprint-groups")
+    groups.write.parquet(path)
+    return marks.join(marks.sparkSession.read.parquet(path), "fingerprint").select(*marks.columns, "component_id")
 
 
 def written_marks(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
