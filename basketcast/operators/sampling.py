@@ -57,7 +57,7 @@ def _label_counts(df: DataFrame, label: str, least: int) -> dict[int, int]:
     return counts
 
 
-def _ranked(df: DataFrame, key: str, label: str, seed: int) -> DataFrame:
+def ranked(df: DataFrame, key: str, label: str, seed: int) -> DataFrame:
     """``df`` with ``_rank``, each row's place from 1 in its label's hash order."""
     h = split_hash(F.col(key), seed)
     hashed = df.withColumn("_h", h).withColumn(
@@ -85,7 +85,7 @@ def stratified_split(
     quota = F.lit(0)
     for value, q in quotas.items():
         quota = F.when(F.col(label) == F.lit(value), F.lit(q)).otherwise(quota)
-    return _ranked(df, key, label, seed).withColumn(
+    return ranked(df, key, label, seed).withColumn(
         "split", F.when(F.col("_rank") <= quota, F.lit("test")).otherwise(F.lit("train"))
     ).drop("_rank")
 
@@ -96,4 +96,4 @@ def stratified_folds(df: DataFrame, key: str, label: str, folds: int, seed: int)
     Raises ``SplitError`` when a label has fewer rows than there are folds.
     """
     _label_counts(df, label, folds)
-    return _ranked(df, key, label, seed).withColumn("fold", (F.col("_rank") % folds).cast("int")).drop("_rank")
+    return ranked(df, key, label, seed).withColumn("fold", (F.col("_rank") % folds).cast("int")).drop("_rank")

@@ -225,6 +225,12 @@ def _scores(spark: SparkSession, tm: TrainedModel, rows: DataFrame, keep: list[s
     return scored.select(*keep, mdl.probability(F.col("margin")).alias("score"))
 
 
+def held_out_scores(spark: SparkSession, tm: TrainedModel, path: str) -> DataFrame:
+    """(person, label, score) of the test side, written to ``path``."""
+    test = tm.frame(spark).where(F.col("split") == "test")
+    return write_table(_scores(spark, tm, test, [PERSON, "label"]), path)
+
+
 def _feature_table(spark: SparkSession, tm: TrainedModel) -> DataFrame:
     return spark.read.parquet(f"{tm.model_dir}/feature_names")
 
@@ -349,7 +355,8 @@ def cumulative_gains(spark: SparkSession, data_dir: str, config: JobConfig = DEF
     return met.gains_table(_scores(spark, tm, test, [PERSON, "label"]), config.gain_groups)
 
 
-def _evaluation(spark: SparkSession, tm: TrainedModel, scored_test: DataFrame) -> DataFrame:
+def evaluation(scored_test: DataFrame) -> DataFrame:
+    """One row of confusion counts, rates and ROC AUC of (label, score)."""
     matrix = met.rates(met.confusion_matrix(scored_test))
     auc = met.roc_auc(scored_test).select("roc_auc").scalar()
     return matrix.select("tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1", auc.alias("roc_auc"))
@@ -370,7 +377,7 @@ def evaluate_propensity_model(spark: SparkSession, data_dir: str, config: JobCon
     nodes = mdl.tree_nodes(spark, tm.model_path)
     importance = mdl.split_counts(nodes, _feature_table(spark, tm), tm.best_iteration).select("feature", "importance")
     _top(importance, config.top_k).write.parquet(f"{out}/top_features")
-    return write_table(_evaluation(spark, tm, scored), f"{out}/metrics")
+    return write_table(evaluation(scored), f"{out}/metrics")
 
 
 def propensity_end_to_end(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> DataFrame:
@@ -390,7 +397,7 @@ def propensity_end_to_end(spark: SparkSession, data_dir: str, config: JobConfig
     nodes = mdl.tree_nodes(spark, tm.model_path)
     importance = mdl.split_counts(nodes, _feature_table(spark, tm), tm.best_iteration).select("feature", "importance")
     importance.write.parquet(f"{out}/feature_importance")
-    metrics = _evaluation(spark, tm, test)
+    metrics = evaluation(test)
     counts = all_scores.agg(
         F.count(F.lit(1)).cast("bigint").alias("persons"), F.sum("label").cast("bigint").alias("positives")
     )
@@ -416,7 +423,7 @@ def score_sources(
     run.feature_table = write_table(run.feature_table, f"{out}/feature_table")
     tm = train(run, spark)
     scores = write_table(_scores(spark, tm, tm.frame(spark), [PERSON, "label", "split"]), f"{out}/scores")
-    _evaluation(spark, tm, scores.where(F.col("split") == "test")).write.parquet(f"{out}/metrics")
+    evaluation(scores.where(F.col("split") == "test")).write.parquet(f"{out}/metrics")
     columns = ["label", "customer_state", "frequency", "monetary", "payment_value_sum", "review_count"]
     return run.feature_table.select(PERSON, *columns).join(scores.select(PERSON, "score"), PERSON)
 
