@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from oracle import assert_matches_sql, reference_sql
 
-from basketcast.plans import history, labelling, preparation
+from basketcast.plans import customers, history, labelling, preparation
 
 JOBS = {
     "load_sources": preparation.load_sources,
@@ -50,6 +50,8 @@ JOBS = {
     "review_fill_value": history.review_fill_value,
     "impute_review_scores": history.impute_review_scores,
     "feature_table_checks": history.feature_table_checks,
+    "cohort_retention": customers.cohort_retention,
+    "area_features": customers.area_features,
 }
 
 
