@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.llm.samples import id_remainder
+from basketcast.llm.samples import fetch_sample, id_remainder
 from basketcast.llm.words import mix, slices
 
 SAMPLE = 8_000
@@ -189,7 +189,7 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
     place = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(SEED)), 1) * F.col("size").cast("double")
     ids = known.select("doc_id", "lang").join(F.broadcast(sizes), "lang").orderBy(place, "doc_id").select("doc_id").limit(sample).distinct()
-    rows = known.select("doc_id", "text", "lang").join(F.broadcast(ids), "doc_id").toArrow()
+    rows = fetch_sample(known.select("doc_id", "text", "lang").join(F.broadcast(ids), "doc_id"), SEED)
     return fit(rows["text"].combine_chunks(), rows["lang"].to_pylist())
 
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.llm.samples import id_remainder, labelled_sample
+from basketcast.llm.samples import fetch_sample, id_remainder, labelled_sample
 from basketcast.llm.words import SOLID_BYTES, WORD_BYTES, find_words, hash_words, mix, slices
 
 BUCKETS = 1 << 20
@@ -113,7 +113,7 @@ def fit(texts: pa.Array, labels: np.ndarray) -> QualityModel:
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
     """Fit on at most ``sample`` labelled documents; ``labels`` has (doc_id, quality)."""
-    rows = labelled_sample(docs, labels, "quality", sample, SEED).toArrow()
+    rows = fetch_sample(labelled_sample(docs, labels, "quality", sample, SEED), SEED)
     return fit(rows["text"].combine_chunks(), rows["label"].to_numpy())
 
 

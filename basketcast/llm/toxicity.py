@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.llm.samples import id_remainder, labelled_sample
+from basketcast.llm.samples import fetch_sample, id_remainder, labelled_sample
 from basketcast.llm.words import find_words, hash_words, slices
 
 BUCKETS = 1 << 15
@@ -189,7 +189,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
     A ``lang`` column of the documents, if there is one, serves the thresholds alone.
     """
     with_lang = docs.withColumn("lang", F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string"))
-    rows = labelled_sample(with_lang, labels, "toxic", sample, SEED, "lang").toArrow()
+    rows = fetch_sample(labelled_sample(with_lang, labels, "toxic", sample, SEED, "lang"), SEED)
     return fit(rows["text"].combine_chunks(), rows["label"].to_numpy(), rows["lang"].to_pylist())
 
 

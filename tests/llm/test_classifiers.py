@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from basketcast.llm import language, quality_model, toxicity
+from basketcast.llm import language, quality_model, samples, toxicity
 
 WORDS = {
     "en": "the river runs slowly past old stones where tall trees keep their shade and birds return each spring".split(),
@@ -102,3 +102,14 @@ def test_a_rare_language_is_learned_and_takes_no_texts_from_others(spark):
         assert model.langs == ["aa", "bb", "cc"]
         found = language.identify(held_out, model).select("lang", "language.lang_pred").collect()
         assert sum(r["lang"] == r["lang_pred"] for r in found) / len(found) > 0.97
+
+
+def test_samples_keep_to_their_bytes_in_whole_texts(spark, monkeypatch):
+    monkeypatch.setattr(samples, "SAMPLE_BYTES", 1000)
+    monkeypatch.setattr(samples, "LONGEST", 100)
+    texts = [(i, "é" * (i % 40)) for i in range(200)] + [(900, "x" * 101), (901, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = samples.fetch_sample(docs, 3).to_pylist()
+    assert all(r["text"] == dict(texts)[r["doc_id"]] for r in found)
+    size = sum(len((r["text"] or "").encode()) for r in found)
+    assert 1000 - 80 < size <= 1000 and 900 not in {r["doc_id"] for r in found}
