@@ -9,6 +9,7 @@ from basketcast.operators import drift
 from basketcast.operators import features as feat
 from basketcast.operators.ordered import score_counts, with_counts_below
 from basketcast.plans.common import open_run, output_dir, write_table
+from basketcast.plans.propensity import HISTORY_TABLES, PropensityRun
 
 PERSON = feat.PERSON
 RFM_TABLES = ["customers", "purchase_orders", "order_items", "products", "category_translation"]
@@ -198,6 +199,16 @@ def _at_default(name: str) -> Column:
     return F.col("frequency") == 0
 
 
+def _write_joined(run: PropensityRun, folder: str) -> None:
+    """Write the joined tables that a run and the one before it both read, so that each join runs once."""
+    # Kept by order, as every table is joined with them on it.
+    orders = run.person_orders = run.person_orders.repartition("order_id").persist()
+    for name in ("person_states", "buyers", *HISTORY_TABLES):
+        rows = getattr(run, name).drop("order_id", "review_id", "payment_sequential")
+        setattr(run, name, write_table(rows, f"{folder}/{name}"))
+    orders.unpersist()
+
+
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the feature table moved since the run one horizon earlier.
 
@@ -207,8 +218,9 @@ def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     default on both sides, and per state its share of persons with history.
     """
     current = open_run(spark, data_dir)
-    earlier = current.earlier()
     out = output_dir(spark, "drift")
+    _write_joined(current, f"{out}/joined")
+    earlier = current.earlier()
     filled = F.col("review_score_mean").isNull().alias("review_score_filled")
     cur = write_table(current.feature_rows(filled), f"{out}/current_features")
     ear = write_table(earlier.feature_rows(filled), f"{out}/earlier_features")

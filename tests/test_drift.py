@@ -80,3 +80,12 @@ def test_drift_report_matches_brute_force(spark, small_dir):
             assert getattr(r, f"{side}_mean") == pytest.approx(mean), name
             assert getattr(r, f"{side}_default_share") == pytest.approx(default), name
         assert r.mean_change == pytest.approx(cur[name][1] - ear[name][1])
+
+
+def test_drift_report_joins_orders_with_their_facts_once(spark, small_dir, monkeypatch):
+    """The earlier run reads the written joins: it plans no join of orders with accounts, lines, payments or reviews."""
+    built = []
+    monkeypatch.setattr(PropensityRun, "earlier", lambda run, made=PropensityRun.earlier: built.append(made(run)) or built[-1])
+    history.feature_drift_report(spark, small_dir)
+    read = {path.split("/")[-2] for path in built[0].feature_table.inputFiles()}
+    assert read == {"person_states", "history_spend", "history_target", "history_payments", "history_reviews"}
