@@ -183,3 +183,14 @@ def test_rounds_are_evaluated_until_patience_runs_out(spark):
     assert [r for r, _ in table] == list(range(1, 21))
     whole, *choice = modelling.stop_early(margins, 40, patience=5, block=40)
     assert dict(whole[:20]) == pytest.approx(dict(table)) and choice == [best, last]
+
+
+def test_partitions_grow_more_slowly_than_rows(spark, monkeypatch):
+    """Partitions exchange blocks with each other at every level of a tree, so four times the rows get twice as many."""
+    monkeypatch.setattr(mdl, "ROWS_PER_PARTITION", 100)
+    dealt = []
+    monkeypatch.setattr(mdl.GBTClassifier, "fit", lambda self, data: dealt.append(data.rdd.getNumPartitions()))
+    for rows in (50, 2_500, 10_000):
+        df = spark.range(rows).select((F.col("id") % 2).cast("int").alias("label"), F.col("id").cast("double").alias("x0"))
+        mdl.fit_boosted_trees(df, 1, JobConfig(), 1.0)
+    assert dealt == [1, 10, 20]
