@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketcast.config import JobConfig
+from basketcast.operators import encoding as enc
 from basketcast.operators import metrics as met
 from basketcast.operators import model as mdl
 from basketcast.operators.sampling import SplitError, split_quotas, stratified_split
@@ -47,6 +48,34 @@ def test_split_rejects_tiny_class(spark):
         stratified_split(df, "key", "label", 0.2, 42)
 
 
+def test_dealing_features_as_one_array_keeps_partition_and_order(spark):
+    rows = [(f"p{i}", i % 2, i % 7 / 2, float(i % 3), "train") for i in range(500)]
+    df = spark.createDataFrame(rows, "key STRING, label INT, x0 DOUBLE, x1 DOUBLE, split STRING")
+    single = df.repartition(5, *df.columns).sortWithinPartitions(*df.columns)
+    whole = df.select("key", "label", F.array("x0", "x1").alias("features"), "split")
+    expected = [tuple(r) for r in single.select("key", F.spark_partition_id()).collect()]
+    for given in (df, whole):
+        dealt = mdl.dealt_rows(given, 2, 5)
+        assert dealt.columns == ["key", "label", "features", "split"]
+        assert [tuple(r) for r in dealt.select("key", F.spark_partition_id()).collect()] == expected
+
+
+def test_indicator_array_equals_indicator_columns(spark):
+    df = spark.createDataFrame([("SP",), ("sp",), (" SP",), (None,), ("RJ",)], "customer_state STRING")
+    levels = [" SP", "SP", "sp"]
+    both = df.select(enc.indicator_array(levels).alias("one"), F.array(*enc.indicator_columns(levels)).cast("array<double>").alias("single"))
+    assert all(r.one == r.single for r in both.collect())
+    assert df.select(F.size(enc.indicator_array([]))).first()[0] == 0
+
+
+def test_encoded_rows_are_moved_without_a_column_for_each_state(spark, small_dir, tmp_path):
+    run = open_run(spark, small_dir)
+    split, names, levels = modelling.encoded_split(run, spark, str(tmp_path))
+    assert split.columns == [modelling.PERSON, "label", *[mdl.feature_column(i) for i in range(len(names))], "split"]
+    for table in ("features", "model_frame"):
+        assert len(spark.read.parquet(f"{tmp_path}/{table}").columns) < 3 + len(names) - len(levels) + 1
+
+
 def test_patience_rule():
     aucs = list(enumerate([0.6, 0.7, 0.7, 0.65, 0.9], start=1))
     assert mdl.choose_round(aucs, 2) == (2, 4)
