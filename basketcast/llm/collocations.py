@@ -8,9 +8,10 @@ shard finds frequent is a candidate, and one more pass counts the candidates, an
 them alone, over the whole corpus by their text.
 
 A shard is a share of the documents and no task's load: each task counts what it
-reads and Spark adds the counts up, so shards may be of any size. Tasks know the
-frequent phrases from a table of 2^27 bits, whatever their number. Where two
-phrases share a bit, one more may be counted, and none is lost.
+reads, and the counts are added up block by block, so shards may be of any size.
+Counts travel packed, with 40 bits of each phrase's hash. Tasks know the frequent
+phrases from a table of 2^27 bits, whatever their number. Where two phrases share
+these bits, one more may be counted, and none is lost.
 
 Edge cases: a null text is empty; a null language is ``und``; rows repeated in
 full count each time; an empty table has no phrases; columns other than ``lang``
@@ -44,6 +45,10 @@ BREAKS = byte_table(b".,;:!?\n\v\f\r")
 WORD_BYTES = ~(BREAKS | byte_table(b" \t"))
 _NEXT = np.uint64(0x9E3779B97F4A7C15)
 _SLOT = np.uint64((1 << MARK_BITS) - 1)
+#: A shard's keys are dealt into so many blocks by their upper half; in a block, the lower half tells them apart.
+BLOCKS = 256
+_LOW = np.uint64(32)
+_LOW_HALF = np.uint64((1 << 32) - 1)
 
 
 def _marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -86,17 +91,26 @@ def _read(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, Words,
 
 
 def _count_keys(batches: Iterator[pa.RecordBatch], lengths: range, marks: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """How often each phrase of the given lengths occurs in a part of each shard."""
+    """How often each phrase of the given lengths occurs in a part of each shard: for each block of keys their low halves and counts."""
     for batch in batches:
-        shard = batch["shard"].to_numpy()
+        shard = batch["shard"].to_numpy().astype(np.uint64)
         for _, row, _, words, piece in _read(batch):
             for n, at, keys in phrase_keys(words, piece, lengths[0] - 1, marks, lengths[-1]):
-                if n in lengths:
-                    of = shard[row[at]]
-                    for s in np.unique(of).tolist():
-                        own, count = np.unique(keys[of == s], return_counts=True)
-                        columns = [np.full(len(own), s, np.int32), own.view(np.int64), count]
-                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shard", "key", "count"])
+                if n in lengths and len(at):
+                    blocks = shard[row[at]] * np.uint64(BLOCKS) + (keys >> _LOW) % np.uint64(BLOCKS)
+                    own, count = np.unique(blocks << _LOW | keys & _LOW_HALF, return_counts=True)
+                    block = (own >> _LOW).astype(np.int32)
+                    starts = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
+                    ends = pa.py_buffer((np.append(starts, len(own)) * 4).astype(np.int32))
+                    packed = [pa.Array.from_buffers(pa.binary(), len(starts), [None, ends, pa.py_buffer(x.astype(np.uint32))]) for x in (own, count)]
+                    yield pa.RecordBatch.from_arrays([pa.array(block[starts]), *packed], ["block", "keys", "counts"])
+
+
+def _frequent(block: pa.Table, least: int) -> pa.Table:
+    """The keys of one block that occur ``least`` times in all its parts together."""
+    keys, counts = (np.frombuffer(b"".join(block[c].to_pylist()), np.uint32) for c in ("keys", "counts"))
+    own, at = np.unique(keys, return_inverse=True)
+    return pa.table({"key": own[np.bincount(at, counts) >= least].astype(np.int64)})
 
 
 def _count_texts(batches: Iterator[pa.RecordBatch], longest: int, marks: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -140,9 +154,9 @@ def phrase_counts(docs: DataFrame, support: int = SUPPORT, longest: int = LONGES
     for lengths in (range(1, 2), range(2, 3), range(3, longest + 1)):
         if lengths:
             sent = spark.sparkContext.broadcast(marks)
-            counted = texts.mapInArrow(lambda b, n=lengths, m=sent: _count_keys(b, n, m.value), "shard int, key bigint, count bigint")
+            counted = texts.mapInArrow(lambda b, n=lengths, m=sent: _count_keys(b, n, m.value), "block int, keys binary, counts binary")
             # Some shard has at least its share of a phrase that is frequent in all of them.
-            frequent = counted.groupBy("shard", "key").agg(F.sum("count").alias("n")).where(F.col("n") >= -(-support // shards))
+            frequent = counted.groupBy("block").applyInArrow(lambda t: _frequent(t, -(-support // shards)), "key bigint")
             marks = _add_marks(marks, frequent)
     sent = spark.sparkContext.broadcast(marks)
     counted = texts.select("lang", "text").mapInArrow(lambda b: _count_texts(b, longest, sent.value), "lang string, size int, phrase string, count bigint")

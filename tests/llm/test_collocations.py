@@ -6,6 +6,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +67,19 @@ def test_phrases_equal_a_full_count(spark, shards):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_counts_travel_packed():
+    """A row for each phrase would take several times the space of its key and count."""
+    draw = random.Random(5)
+    text = " ".join(f"w{draw.randrange(10**9)}" for _ in range(200_000))
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"], "text": [text], "shard": pa.array([3], pa.int32())})
+    sent = list(collocations._count_keys(iter([batch]), range(1, 2), np.zeros(1, np.uint64)))
+    assert sum(b.num_rows for b in sent) <= collocations.BLOCKS
+    assert sum(len(x) for b in sent for x in b["keys"].to_pylist()) == pytest.approx(4 * 200_000, rel=0.01)
+    table = pa.Table.from_batches(sent + sent)
+    found = [len(collocations._frequent(table.filter(pc.equal(table["block"], b)), 2)) for b in set(table["block"].to_pylist())]
+    assert sum(found) == pytest.approx(200_000, rel=0.01)
+
+
 def test_products_past_64_bits_are_exact(spark):
     big = 3_000_000_000_000
     rows = [("en", 0, "", big), ("en", 1, "a", big // 3), ("en", 1, "b", big // 7), ("en", 2, "a b", big // 9)]
