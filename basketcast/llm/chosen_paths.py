@@ -33,6 +33,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,7 @@ from pyspark.sql.types import IntegerType
 
 from basketcast.llm.components import components
 from basketcast.llm.words import SOLID_BYTES, find_words, hash_words, mix, slices
+from basketcast.operators.joins import broadcast_if_small
 from basketcast.session import new_run_dir
 
 SHINGLE = 2
@@ -53,8 +55,8 @@ RECALL = 0.9999
 TOKENS = 64
 #: Tokens that each document draws at a node.
 BRANCHES = 2
-#: Documents of a node that are compared exhaustively.
-LEAF = 200
+#: Documents of a node that are compared exhaustively, at most.
+LEAF = 2_000
 #: Different tokens of two sketches: at most NEAR if the sets may be linked; a large node is left within CLOSE of its first document.
 NEAR = 26
 CLOSE = 13
@@ -112,7 +114,8 @@ def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in slices(batch["text"]):
             sets = shingle_sets(texts)
             full = [i for i, s in enumerate(sets) if len(s)]
-            drawn = dict(zip(full, sketches([sets[i] for i in full])))
+            # The lower bytes of all tokens come first: they are enough to compare sketches.
+            drawn = dict(zip(full, sketches([sets[i] for i in full]).view(np.uint8).reshape(-1, TOKENS, 2).transpose(0, 2, 1)))
             names = [int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True) if len(s) else None for s in sets]
             columns = [pa.array([len(s) for s in sets], pa.int64()), pa.array(names, pa.int64())]
             tokens = pa.array([drawn[i].tobytes() if i in drawn else None for i in range(len(sets))], pa.binary())
@@ -139,37 +142,44 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.T
 def tie_leaves(drawn: np.ndarray) -> np.ndarray:
     """For nodes of equal size, sketches [node, document, token]: the first document that each is tied to."""
     size = drawn.shape[1]
-    near = (drawn[:, :, None] != drawn[:, None]).sum(axis=3, dtype=np.uint8) <= NEAR
-    first = np.broadcast_to(np.arange(size), drawn.shape[:2])
+    if size < 32:
+        apart = (drawn[:, :, None] != drawn[:, None]).sum(axis=3, dtype=np.uint8)
+    else:
+        apart = np.zeros((len(drawn), size, size), np.uint8)
+        for token in np.moveaxis(drawn, 2, 0).copy():
+            apart += token[:, :, None] != token[:, None]
+    near = apart <= NEAR
+    first = np.broadcast_to(np.arange(size, dtype=np.int32), drawn.shape[:2])
     while True:
-        moved = np.where(near, first[:, None], size).min(axis=2)
+        moved = np.where(near, first[:, None], np.int32(size)).min(axis=2)
         if (moved == first).all():
             return first
         first = moved
 
 
 def _tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What ties the documents of small nodes together."""
+    """What ties the documents of small nodes together, unless all are tied already."""
     for table in _groups(batches, ["path"]):
-        path, node = table["path"].to_numpy(), table["node"].to_numpy()
-        drawn = np.frombuffer(b"".join(table["tokens"].to_pylist()), np.uint16).reshape(-1, TOKENS)
+        path, node, tied = (table[c].to_numpy() for c in ("path", "node", "tied"))
+        drawn = np.frombuffer(b"".join(table["tokens"].to_pylist()), np.uint8).reshape(-1, TOKENS)
         starts = np.flatnonzero(np.concatenate(([True], path[1:] != path[:-1])))
         sizes = np.diff(np.append(starts, len(path)))
-        for size in np.unique(sizes[sizes > 1]).tolist():
-            own = starts[sizes == size]
+        open_ = np.minimum.reduceat(tied, starts) != np.maximum.reduceat(tied, starts)
+        for size in np.unique(sizes[open_]).tolist():
+            own = starts[open_ & (sizes == size)]
             step = max(1, (1 << 22) // (size * size * TOKENS))
             for i in range(0, len(own), step):
                 at = own[i : i + step, None] + np.arange(size)
                 first = tie_leaves(drawn[at])
-                tied = first != np.arange(size)
+                new = first != np.arange(size)
                 ends = np.take_along_axis(at, first, axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(node[at[tied]]), pa.array(node[ends[tied]])], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(node[at[new]]), pa.array(node[ends[new]])], ["a", "b"])
 
 
 @F.arrow_udf(IntegerType())
 def _apart(first: pa.Array, second: pa.Array) -> pa.Array:
     """In how many tokens two sketches differ."""
-    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint16).reshape(-1, TOKENS) for x in (first, second))
+    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, TOKENS) for x in (first, second))
     return pa.array((a != b).sum(axis=1).astype(np.int32))
 
 
@@ -177,7 +187,7 @@ def _branch(rows: DataFrame) -> DataFrame:
     """Each document's rows one level down, under the tokens that it draws at its path."""
     draw = F.transform(F.sequence(F.lit(0), F.lit(BRANCHES - 1)), lambda i: F.pmod(F.xxhash64("path") + i * 29, F.lit(TOKENS)).cast("int"))
     drawn = rows.select("path", "node", "tokens", "tied", F.explode(draw).alias("i"))
-    return drawn.select(F.xxhash64("path", "i", F.expr("substring(tokens, 2 * i + 1, 2)")).alias("path"), "node", "tokens", "tied")
+    return drawn.select(F.xxhash64("path", "i", F.expr("substring(tokens, i + 1, 1)"), F.expr(f"substring(tokens, i + {TOKENS + 1}, 1)")).alias("path"), "node", "tokens", "tied")
 
 
 def families(sets: DataFrame, trees: int, leaf: int = LEAF) -> DataFrame:
@@ -185,34 +195,33 @@ def families(sets: DataFrame, trees: int, leaf: int = LEAF) -> DataFrame:
     spark = sets.sparkSession
     folder = new_run_dir(spark, "paths")
     rows = _branch(sets.select(F.explode(F.sequence(F.lit(1).cast("long"), F.lit(trees).cast("long"))).alias("path"), "node", "tokens", F.col("node").alias("tied")))
+    lower = F.substring("tokens", 1, TOKENS)
+
+    def written(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}-{level}")
+        return spark.read.parquet(f"{folder}/{name}-{level}")
+
     level, ties = 0, []
     while True:
-        rows.write.parquet(f"{folder}/rows-{level}")
-        rows = spark.read.parquet(f"{folder}/rows-{level}")
-        first = F.min_by(F.struct("node", "tied"), F.xxhash64("path", "node")).alias("first")
+        # Paths are counted first, so that sketches move once, and only to where they are compared.
+        large = written(rows.groupBy("path").agg(F.count("*").alias("size")).where(F.col("size") > leaf).select("path"), "large")
+        small = rows.join(large, "path", "left_anti").select("path", "node", "tied", lower.alias("tokens"))
+        ties.append(written(small.repartition("path").sortWithinPartitions("path").mapInArrow(_tie, "a bigint, b bigint"), "ties"))
+        first = F.min_by(F.struct("node", "tied", lower.alias("tokens")), F.xxhash64("path", "node")).alias("first")
         # Where all are tied together already, there is nothing left to find.
-        sizes = rows.groupBy("path").agg(F.count("*").alias("size"), first, (F.min("tied") != F.max("tied")).alias("open")).where("open")
+        centers = rows.join(large, "path").groupBy("path").agg(first, (F.min("tied") != F.max("tied")).alias("open")).where("open")
         # Written, so that Spark can split the rows of a node that holds a large part of them.
-        sizes.write.parquet(f"{folder}/sizes-{level}")
-        sizes = spark.read.parquet(f"{folder}/sizes-{level}")
-        small = rows.join(sizes.where(F.col("size") <= leaf).select("path"), "path")
-        small.repartition("path").sortWithinPartitions("path").mapInArrow(_tie, "a bigint, b bigint").write.parquet(f"{folder}/ties-{level}")
-        ties.append(f"{folder}/ties-{level}")
-        large = sizes.where(F.col("size") > leaf)
-        if large.isEmpty():
+        centers = written(centers.select("path", "first"), "centers")
+        if centers.isEmpty():
             break
-        centers = rows.join(large, (rows["path"] == large["path"]) & (rows["node"] == large["first.node"]))
-        centers.select(rows["path"], "first", rows["tokens"].alias("center")).write.parquet(f"{folder}/centers-{level}")
-        apart = rows.join(spark.read.parquet(f"{folder}/centers-{level}"), "path").withColumn("apart", _apart("tokens", "center"))
-        apart.drop("center").write.parquet(f"{folder}/apart-{level}")
-        apart = spark.read.parquet(f"{folder}/apart-{level}")
+        apart = rows.join(centers, "path").withColumn("apart", _apart(lower, "first.tokens"))
+        apart = written(apart.withColumn("first", F.struct("first.node", "first.tied")), "apart")
         near = F.col("apart") <= NEAR + CLOSE
-        ties.append(f"{folder}/near-{level}")
-        apart.where(near).where("node != first.node").select(F.col("node").alias("a"), F.col("first.node").alias("b")).distinct().write.parquet(ties[-1])
+        ties.append(apart.where(near).where("node != first.node").select(F.col("node").alias("a"), F.col("first.node").alias("b")))
         rest = apart.where(F.col("apart") > CLOSE).withColumn("tied", F.when(near, F.col("first.tied")).otherwise(F.col("tied")))
         rows = _branch(rest)
         level += 1
-    found = components(spark.read.parquet(*ties).distinct())
+    found = components(reduce(DataFrame.union, ties))
     return found.union(found.select("component", "component").distinct())
 
 
@@ -322,7 +331,8 @@ def near_groups(docs: DataFrame, recall: float = RECALL, leaf: int = LEAF, part:
     one = F.min_by(F.struct("row", "n", "tokens"), "row").alias("one")
     sets = written(marks.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("least"), one).select("node", "least", "one.*"), "sets")
     members = written(sets.join(families(sets, trees_for(recall), leaf), "node").select("node", "row", "n", "component"), "members")
-    standing = texts.join(members.select("node", "row"), "row").select("node", "text")
+    # Most texts are in no family: while the others' names are few, no text moves to be left out.
+    standing = texts.join(broadcast_if_small(members.select("node", "row")), "row").select("node", "text")
     groups = components(confirmed(standing, members, part))
     ids = written(sets.join(groups, "node", "left").select("node", "least", F.coalesce("component", "node").alias("component")), "ids")
     least = written(ids.groupBy("component").agg(F.min("least").alias("component_id")), "least")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -64,6 +65,26 @@ def test_links_are_found_through_any_document():
     assert chosen_paths.link_sets(chain, np.zeros(12, int), np.ones(12, bool)) == []
 
 
+def test_large_nodes_are_tied_like_small_ones():
+    draw = np.random.default_rng(6)
+    drawn = draw.integers(0, 256, (1, 90, chosen_paths.TOKENS), dtype=np.uint8)
+    drawn[0, 60:] = drawn[0, :30]
+    drawn[0, 60:, : chosen_paths.NEAR] += 1
+    assert chosen_paths.tie_leaves(drawn)[0].tolist() == [*range(60), *range(30)]
+
+
+def test_search_keeps_no_copies_of_sketches(spark):
+    """Every set is looked at on several paths; its sketch isn't written for each."""
+    draw = np.random.default_rng(5)
+    tokens = draw.integers(0, 2**16, (3_000, chosen_paths.TOKENS), dtype=np.uint16)
+    sets = spark.createDataFrame([(i, bytearray(t.tobytes())) for i, t in enumerate(tokens)], "node long, tokens binary")
+    folder = Path(spark.conf.get("spark.checkpoint.dir")) / "basketcast"
+    before = set(folder.glob("paths-*"))
+    assert chosen_paths.families(sets, 4).count() == 0
+    (own,) = set(folder.glob("paths-*")) - before
+    assert sum(f.stat().st_size for f in own.rglob("*.parquet")) < tokens.nbytes
+
+
 def test_trees_reach_the_wanted_recall():
     assert chosen_paths.trees_for(0.9) == 1
     assert chosen_paths.trees_for(0.9999) == 4
