@@ -214,6 +214,25 @@ def test_rounds_are_evaluated_until_patience_runs_out(spark):
     assert dict(whole[:20]) == pytest.approx(dict(table)) and choice == [best, last]
 
 
+def test_no_more_trees_are_fitted_once_patience_has_run_out(spark, planted, tmp_path, monkeypatch):
+    """One label is told by a single split, so no round beats the first; the other takes more rounds."""
+    monkeypatch.setattr(modelling, "FIRST_ROUNDS", 6)
+    cfg = JobConfig(max_rounds=12, patience=4)
+    rows = planted.withColumnRenamed("key", modelling.PERSON)
+    plain = rows.withColumn("label", (F.col("x0") > 0.5).cast("int"))
+
+    def fitted(table, name, settings=cfg):
+        train, test = (table.where(F.col("split") == side) for side in ("train", "test"))
+        return modelling.fit_and_stop(train, test, 3, settings, 2.0, f"{tmp_path}/{name}")
+
+    _, weights, _, best, last = fitted(plain, "plain")
+    assert (len(weights), best, last) == (6, 1, 5)
+    _, weights, table, *_ = fitted(rows, "more", JobConfig(max_rounds=12, patience=12))
+    assert len(weights) == len(table) == 12
+    _, _, first, *_ = fitted(rows, "first", JobConfig(max_rounds=6, patience=12))
+    assert table[:6] == first
+
+
 def test_partitions_grow_more_slowly_than_rows(spark, monkeypatch):
     """Partitions exchange blocks with each other at every level of a tree, so four times the rows get twice as many."""
     monkeypatch.setattr(mdl, "ROWS_PER_PARTITION", 100)
