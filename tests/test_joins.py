@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from basketcast.operators.features import history_facts
 from basketcast.operators.prepare import enrich_items
 
 SPLIT_EARLY = {
@@ -34,3 +35,12 @@ def test_lines_of_a_hot_product_are_split_over_tasks(spark):
     english = {"a": "A", "b": "B"}
     expected = [(*line, english.get(named.get(line[2]))) for line in lines]
     assert sorted(map(tuple, rows), key=repr) == sorted(expected, key=repr)
+
+
+def test_facts_and_orders_are_shuffled_however_small_their_files_are(spark):
+    orders = spark.createDataFrame([("o1", "2024-01-01", "p1"), ("o2", "2024-01-02", "p2")], "order_id STRING, purchase_ts STRING, customer_unique_id STRING")
+    facts = spark.createDataFrame([("o1", 5), ("o1", 5), ("o3", 1)], "order_id STRING, payment_value INT")
+    found = history_facts(facts, orders)
+    assert sorted(map(tuple, found.collect())) == [("o1", 5, "2024-01-01", "p1")] * 2
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
