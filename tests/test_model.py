@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -242,3 +243,14 @@ def test_partitions_grow_more_slowly_than_rows(spark, monkeypatch):
         df = spark.range(rows).select((F.col("id") % 2).cast("int").alias("label"), F.col("id").cast("double").alias("x0"))
         mdl.fit_boosted_trees(df, 1, JobConfig(), 1.0)
     assert dealt == [1, 10, 20]
+
+
+def test_features_in_one_array_score_like_features_in_columns(spark):
+    table = spark.createDataFrame([("a", 0.0, 3.0), ("b", 2.0, 1.0)], "key STRING, x0 DOUBLE, x1 DOUBLE")
+    array = table.select("key", F.array("x0", "x1").alias("features"))
+    # One split: left when x1 <= 2.
+    tree = (np.array([1, -1, -1]), np.array([2.0, 0, 0]), np.array([1, -1, -1]), np.array([2, -1, -1]), np.array([0, 5.0, 7.0]), 0)
+    for frame in (table, array):
+        assert sorted(map(tuple, mdl.margin_at(frame, 2, [tree], [0.5], ["key"]).collect())) == [("a", 3.5), ("b", 2.5)]
+        staged = mdl.staged_margins(frame, 2, [tree, tree], [0.5, 1.0], ["key"]).collect()
+        assert sorted(map(tuple, staged)) == [("a", [3.5, 10.5]), ("b", [2.5, 7.5])]
